@@ -127,3 +127,14 @@ SELECT b.asin, ia.id AS id_before, ib.id AS id_after, coalesce(a.n, 0) AS review
        b.n AS reviews_after, a.m AS avg_before, b.m AS avg_after, ib.id - ia.id AS id_shift
 FROM b JOIN ib USING (asin) LEFT JOIN a USING (asin) LEFT JOIN ia USING (asin)
 """
+
+
+def scan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review collection through the generic connector scan (Parquet export here)."""
+    from reviewlake.schemas import REVIEW
+    from reviewlake.sources import scan_reviews as scan
+
+    return scan(spark, f"{tables_dir.rstrip('/')}/game_reviews.parquet", "parquet", schema=REVIEW)
+
+
+SCAN_REVIEWS_SQL = "SELECT * FROM game_reviews"

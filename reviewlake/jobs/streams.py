@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.jobs.changes import APPLY_REVIEW_CHANGES_SQL
 from reviewlake.operators import changes as change_ops
 from reviewlake.schemas import PARSED_EXPORT
 from reviewlake.session import run_dir
@@ -37,6 +38,13 @@ def stream_game_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.game_stats(spark, _track(spark, tables_dir, "stream_game_stats"))
 
 
+STREAM_GAME_STATS_SQL = f"""
+WITH cur AS ({APPLY_REVIEW_CHANGES_SQL})
+SELECT asin, count(*) AS reviews, avg(overall) AS avg_rating FROM cur
+WHERE asin IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall) GROUP BY asin
+"""
+
+
 def _window_counts(spark: SparkSession, tables_dir: str, job: str, counts, keys) -> DataFrame:
     root = run_dir(spark, job)
     runs.start_window_counts(table_stream(spark, tables_dir, "review_changes"), root, counts, keys).awaitTermination()

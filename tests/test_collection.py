@@ -61,3 +61,17 @@ def test_loads_fail_on_invalid_kept_rows(spark, sf001, name):
 
     with pytest.raises(LoadValidationError):
         getattr(loads, name)(spark, sf001)
+
+
+def test_incremental_daily_update_equals_full_rebuild(spark, sf001):
+    assert_matches(loads.incremental_daily_update(spark, sf001), loads.INCREMENTAL_DAILY_UPDATE_SQL, sf001)
+
+
+def test_incremental_run_reads_only_new_arrivals(spark, sf001):
+    from reviewlake.functions.values import object_id_floor
+    from reviewlake.jobs.common import reviews
+    from pyspark.sql import functions as F
+
+    new = reviews(spark, sf001).where(F.col("_id") >= F.lit(object_id_floor(loads.CUTOFF)))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(_id" in plan

@@ -10,14 +10,61 @@ CASES = [
     ("hourly_change_counts", change_jobs.HOURLY_CHANGE_COUNTS_SQL),
     ("weekly_game_inserts", change_jobs.WEEKLY_GAME_INSERTS_SQL),
     ("stream_export_ingest", export_jobs.PARSE_REVIEW_EXPORT_SQL),
-    ("stream_game_stats", streams_stats_sql := f"""
-WITH cur AS ({change_jobs.APPLY_REVIEW_CHANGES_SQL})
-SELECT asin, count(*) AS reviews, avg(overall) AS avg_rating FROM cur
-WHERE asin IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall) GROUP BY asin
-"""),
+    ("stream_game_stats", streams.STREAM_GAME_STATS_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES)
 def test_stream_job_matches_sql(spark, sf001, name, sql):
     assert_matches(getattr(streams, name)(spark, sf001), sql, sf001)
+
+
+def _split_into_files(spark, df, folder, parts):
+    # Test input: the feed cut into arrival-ordered files, plus a redelivered slice.
+    import os
+
+    ordered = df.repartitionByRange(parts, "change_id")
+    ordered.write.parquet(os.path.join(folder, "parts"))
+    names = sorted(n for n in os.listdir(os.path.join(folder, "parts")) if n.endswith(".parquet"))
+    for i, name in enumerate(names):
+        os.rename(os.path.join(folder, "parts", name), os.path.join(folder, f"part-{i:03d}.parquet"))
+    again = df.orderBy("change_id").limit(50)
+    again.coalesce(1).write.parquet(os.path.join(folder, "again"))
+    name = next(n for n in os.listdir(os.path.join(folder, "again")) if n.endswith(".parquet"))
+    os.rename(os.path.join(folder, "again", name), os.path.join(folder, f"part-{len(names):03d}.parquet"))
+
+
+def test_document_stream_survives_restarts_and_redelivery(spark, sf001, tmp_path):
+    from reviewlake.jobs.common import changes, reviews
+    from reviewlake.operators.changes import apply_changes
+    from reviewlake.streaming import runs
+    from reviewlake.streaming.sources import table_stream
+
+    feed_dir = str(tmp_path / "feed")
+    _split_into_files(spark, changes(spark, sf001), feed_dir, 4)
+    root = str(tmp_path / "run")
+
+    def start(trigger):
+        return runs.start_document_tracking(
+            table_stream(spark, sf001, "game_reviews"),
+            table_stream(spark, feed_dir, "review_changes", file_glob="*.parquet", max_files_per_trigger=1),
+            root,
+            trigger=trigger,
+        )
+
+    import time
+
+    first = start({"processingTime": "1 second"})
+    deadline = time.time() + 60
+    while first.lastProgress is None and time.time() < deadline:
+        time.sleep(0.5)
+    first.stop()
+    start({"availableNow": True}).awaitTermination()
+    expected = apply_changes(reviews(spark, sf001), changes(spark, sf001))
+    got = runs.current_documents(spark, root)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+    stats = runs.game_stats(spark, root)
+    from tests.oracle import assert_matches
+
+    assert_matches(stats, CASES[-1][1], sf001)

@@ -74,8 +74,15 @@ def latest_versions(all_versions: DataFrame) -> DataFrame:
 
 
 def apply_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
-    """The collection's current state after the change feed: one row per live document."""
-    latest = latest_versions(versions(base_documents(reviews), effective_events(changes)))
+    """The collection's current state after the change feed: one row per live document.
+
+    Stored copies of a document, and redelivered copies of an event, are
+    identical, so they need no separate de-duplication: the per-document
+    ``max_by`` picks one of them.  The whole replay is one shuffle on ``_id``.
+    """
+    exported = reviews.select("_id", *DOCUMENT_FIELDS)
+    events = changes.where((F.col("operationType") == "delete") | F.col("fullDocument").isNotNull())
+    latest = latest_versions(versions(exported, events))
     return latest.where(~F.col("deleted")).select("_id", *DOCUMENT_FIELDS)
 
 

@@ -204,15 +204,22 @@ def test_months_before_ignores_session_zone(spark, zone):
 
 
 def test_flagship_plan_shape(spark, sf001):
+    from reviewlake.jobs.common import CUTOFF, valid_before
     from reviewlake.jobs.reports import review_facts
 
+    def formatted(df):
+        return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+    grouping = formatted(valid_before(spark, sf001, CUTOFF).groupBy("asin", "overall").count())
+    assert f"PushedFilters: [IsNotNull(unixReviewTime), LessThan(unixReviewTime,{CUTOFF})" in grouping
+    assert "ReadSchema: struct<asin:string,overall:double,unixReviewTime:bigint>" in grouping
+
     df = review_facts(spark, sf001)
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-    assert "PushedFilters: [IsNotNull(unixReviewTime), LessThan(unixReviewTime,1451606400)" in formatted
-    assert "ReadSchema: struct<asin:string,overall:double,unixReviewTime:bigint>" in formatted
+    # The reviews were read once, into the checkpointed (game, rating) table.
+    assert "parquet" not in plan.lower()
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "SinglePartition" in line:

@@ -33,7 +33,7 @@ def text_documents(reviews: DataFrame) -> DataFrame:
     """One row per distinct ``_id`` with a usable rating and a non-blank body."""
     docs = reviews.select("_id", "overall", "summary", "reviewText").dropDuplicates(["_id"])
     return docs.where(
-        has_valid_rating() & F.col("reviewText").isNotNull() & (F.trim("reviewText") != "")
+        has_valid_rating() & F.col("reviewText").isNotNull() & ~F.col("reviewText").rlike(r"^\s*$")
     ).withColumn("text", F.concat_ws(" ", F.col("summary"), F.col("reviewText")))
 
 

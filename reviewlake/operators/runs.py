@@ -10,8 +10,9 @@ from reviewlake.operators.ranking import dense_ids
 
 TIME = "unixReviewTime"
 
-# Run instants are a small, fixed schedule; this bounds what may be broadcast.
-MAX_RUN_INSTANTS = 100_000
+# Run instants are a small, fixed schedule; this bounds what is broadcast and
+# the literal list each review's interval is looked up in.
+MAX_RUN_INSTANTS = 10_000
 
 
 def run_cutoffs(runs: DataFrame, default_months: int = 6) -> DataFrame:

@@ -68,3 +68,43 @@ def test_document_stream_survives_restarts_and_redelivery(spark, sf001, tmp_path
     from tests.oracle import assert_matches
 
     assert_matches(stats, CASES[-1][1], sf001)
+
+
+@pytest.mark.parametrize("name,sql", CASES)
+def test_stream_job_matches_sql_on_odd_rows(spark, odd, name, sql):
+    assert_matches(getattr(streams, name)(spark, odd), sql, odd)
+
+
+def test_export_ingest_survives_restarts(spark, sf001, tmp_path):
+    import os
+    import time
+
+    from reviewlake.jobs.common import export_lines
+    from reviewlake.streaming import runs
+    from reviewlake.streaming.sources import table_stream
+
+    # Test input: the export cut into files that arrive one by one.
+    parts = tmp_path / "parts"
+    export_lines(spark, sf001).repartitionByRange(4, "line_id").write.parquet(str(parts))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for i, name in enumerate(sorted(n for n in os.listdir(parts) if n.endswith(".parquet"))):
+        os.rename(parts / name, feed / f"part-{i:03d}.parquet")
+    root = str(tmp_path / "run")
+
+    def start(trigger):
+        lines = table_stream(spark, str(feed), "review_export_lines", file_glob="*.parquet", max_files_per_trigger=1)
+        return runs.start_export_ingest(lines, root, trigger)
+
+    first = start({"processingTime": "1 second"})
+    deadline = time.time() + 60
+    while first.lastProgress is None and time.time() < deadline:
+        time.sleep(0.5)
+    first.stop()
+    start({"availableNow": True}).awaitTermination()
+    start({"availableNow": True}).awaitTermination()
+    got = runs.ingested(spark, root, "reviews", "line_id long")
+    assert got.count() == got.select("line_id").distinct().count()
+    assert_matches(got, export_jobs.PARSE_REVIEW_EXPORT_SQL, sf001)
+    bad = runs.ingested(spark, root, "quarantine", "line_id long")
+    assert_matches(bad, export_jobs.QUARANTINE_EXPORT_LINES_SQL, sf001)

@@ -39,7 +39,9 @@ def _version(rank: int | None, time, change_id):
     return F.struct(F.lit(rank).alias("source"), time.alias("clusterTime"), change_id.alias("change_id"))
 
 
-def versions(base: DataFrame, events: DataFrame) -> DataFrame:
+def versions(
+    base: DataFrame, events: DataFrame, fields: tuple[str, ...] = DOCUMENT_FIELDS
+) -> DataFrame:
     """Every version of every document: the exported one first, then each event's.
 
     Columns: ``_id``, ``version`` (orders versions), ``operationType`` (null
@@ -51,14 +53,14 @@ def versions(base: DataFrame, events: DataFrame) -> DataFrame:
         _version(0, F.lit(None).cast("timestamp"), F.lit(None).cast("long")).alias("version"),
         F.lit(None).cast("string").alias("operationType"),
         F.lit(False).alias("deleted"),
-        *DOCUMENT_FIELDS,
+        *fields,
     )
     changed = events.select(
         F.col("documentKey").alias("_id"),
         _version(1, F.col("clusterTime"), F.col("change_id")).alias("version"),
         "operationType",
         (F.col("operationType") == "delete").alias("deleted"),
-        *[F.col(f"fullDocument.{f}").alias(f) for f in DOCUMENT_FIELDS],
+        *[F.col(f"fullDocument.{f}").alias(f) for f in fields],
     )
     return exported.unionByName(changed)
 
@@ -89,12 +91,23 @@ def apply_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
 def _with_previous(reviews: DataFrame, changes: DataFrame) -> DataFrame:
     """Each effective event's version with the document's version just before it
     (``prev``: deleted flag, key and rating; null if the document never existed)."""
-    events = effective_events(changes)
+    fields = ("asin", "overall")
+    slim = changes.select(
+        "change_id",
+        "clusterTime",
+        "operationType",
+        "documentKey",
+        F.when(
+            F.col("fullDocument").isNotNull(),
+            F.struct(*[F.col(f"fullDocument.{f}").alias(f) for f in fields]),
+        ).alias("fullDocument"),
+    )
+    events = effective_events(slim)
     touched = events.select(F.col("documentKey").alias("_id")).distinct()
-    base = base_documents(reviews).join(touched, "_id", "left_semi")
+    base = reviews.select("_id", *fields).dropDuplicates(["_id"]).join(touched, "_id", "left_semi")
     by_doc = Window.partitionBy("_id").orderBy("version")
     prev = F.lag(F.struct("deleted", "asin", "overall")).over(by_doc)
-    return versions(base, events).withColumn("prev", prev).where(F.col("version.source") == 1)
+    return versions(base, events, fields).withColumn("prev", prev).where(F.col("version.source") == 1)
 
 
 def rating_change_events(reviews: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ a single task.  These helpers get the same answer in three distributed steps:
 1. range-partition the rows on the order key (Spark samples the key to pick
    balanced boundaries, so partition ``p`` holds only keys below those of
    ``p + 1``);
-2. compute the statistic inside each partition with a window partitioned by
-   the partition number;
+2. compute the statistic inside each partition (a row's position, or a
+   running maximum over a window partitioned by the partition number);
 3. add a per-partition carry (the number of keys, or the maximum, of all
    earlier partitions), computed from a table with one row per partition and
    broadcast back; its size is bounded by the partition count.
@@ -33,8 +33,7 @@ _PART = "_range_part"
 
 
 def _range_partitioned(df: DataFrame, key: str, partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
     n = _partitions(df, partitions)
     ranged = df.repartitionByRange(n, F.col(key)).withColumn(_PART, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
@@ -55,15 +54,25 @@ def dense_ids(
     ``groupBy(key)``) and no null keys.  String keys compare by Unicode code
     point, which is Spark's binary string order.  Other columns are carried
     through, so per-key statistics can ride along.
+
+    After range partitioning and sorting within partitions,
+    ``monotonically_increasing_id`` is (partition << 33) + position, so the
+    position inside a partition needs no window and no further shuffle.
     """
-    ranged = _range_partitioned(keys, key, partitions)
-    within = Window.partitionBy(_PART).orderBy(F.col(key))
-    local = ranged.withColumn("_pos", F.row_number().over(within))
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
+    n = _partitions(keys, partitions)
+    shared_dir(keys.sparkSession)
+    ranged = (
+        keys.repartitionByRange(n, F.col(key))
+        .sortWithinPartitions(F.col(key))
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33) + 1)
+        .checkpoint(eager=True)
+    )
+    sizes = ranged.groupBy(_PART).agg(F.max("_pos").alias("_size"))
     earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), _PART)
+        ranged.join(F.broadcast(offsets), _PART)
         .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("long"))
         .drop(_PART, "_pos", "_offset")
     )

@@ -10,15 +10,17 @@ the result is a per-document ``max_by`` over versions, a grouped aggregation
 with map-side combining and no window over whole documents.
 
 Reports that need the state *just before* an event (rating changes, which
-deletes removed something) use a window per document over its versions; it
-only includes documents that have events.
+deletes removed something) pair each version with the document's previous
+one (:func:`previous_row`, which also spreads a document with a very long
+history over many tasks); only documents that have events take part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.ranking import previous_row
 from reviewlake.schemas import DOCUMENT_FIELDS
 
 
@@ -105,9 +107,9 @@ def _with_previous(reviews: DataFrame, changes: DataFrame) -> DataFrame:
     events = effective_events(slim)
     touched = events.select(F.col("documentKey").alias("_id")).distinct()
     base = reviews.select("_id", *fields).dropDuplicates(["_id"]).join(touched, "_id", "left_semi")
-    by_doc = Window.partitionBy("_id").orderBy("version")
-    prev = F.lag(F.struct("deleted", "asin", "overall")).over(by_doc)
-    return versions(base, events, fields).withColumn("prev", prev).where(F.col("version.source") == 1)
+    all_versions = versions(base, events, fields)
+    state = F.struct("deleted", "asin", "overall")
+    return previous_row(all_versions, "_id", "version", state, "prev").where(F.col("version.source") == 1)
 
 
 def rating_change_events(reviews: DataFrame, changes: DataFrame) -> DataFrame:

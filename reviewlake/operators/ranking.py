@@ -24,7 +24,7 @@ through this, never the review rows themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.session import shared_dir
@@ -96,3 +96,48 @@ def running_max_before(
         .withColumn(out, F.greatest(F.col("_local_prior"), F.col("_carry")))
         .drop(_PART, "_local_prior", "_carry")
     )
+
+
+def previous_row(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: Column,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous row with the same ``key`` in ``order``
+    (null for a key's first row).
+
+    A window partitioned by ``key`` would put all rows of a key in one task.
+    Here rows are range-partitioned on (key, order), so a key holding a third
+    of all rows is cut across many partitions.  Inside a partition the lag is
+    a window per (partition, key); a key's first row in a partition takes the
+    last row of the nearest earlier non-empty partition when that row has the
+    same key, since a key's rows are contiguous in (key, order).  (key, order)
+    must be unique.
+    """
+    keyed = df.withColumn("_value", value)
+    ranged = _range_partitioned_on(keyed, [key, order], partitions)
+    within = Window.partitionBy(_PART, key).orderBy(order)
+    local = ranged.withColumn(out, F.lag("_value").over(within)).withColumn(
+        "_first", F.row_number().over(within) == 1
+    )
+    last = ranged.groupBy(_PART).agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col("_value").alias("v")), F.struct(key, order)).alias("_last")
+    )
+    carry = last.select(_PART, F.lag("_last").over(Window.orderBy(_PART)).alias("_carry"))
+    continued = F.col("_first") & (F.col("_carry.k") == F.col(key))
+    return (
+        local.join(F.broadcast(carry), _PART, "left")
+        .withColumn(out, F.when(continued, F.col("_carry.v")).otherwise(F.col(out)))
+        .drop(_PART, "_value", "_first", "_carry")
+    )
+
+
+def _range_partitioned_on(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    shared_dir(df.sparkSession)
+    n = _partitions(df, partitions)
+    cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(n, *cols).withColumn(_PART, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)

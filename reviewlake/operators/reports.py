@@ -20,7 +20,7 @@ from reviewlake.functions import (
     vote_count,
 )
 from reviewlake.operators.facts import game_dictionary
-from reviewlake.operators.ranking import dense_ids
+from reviewlake.operators.ranking import previous_row
 
 TIME = "unixReviewTime"
 
@@ -272,49 +272,30 @@ def reviewer_repeat_games(reviews: DataFrame) -> DataFrame:
     )
 
 
-def game_review_gaps(reviews: DataFrame, bucket_seconds: int = 365 * 86400) -> DataFrame:
+def game_review_gaps(reviews: DataFrame) -> DataFrame:
     """Per game, the longest gap between consecutive review times and when it began.
 
-    Times are first collapsed to (game, time, count).  Consecutive distinct
-    times are paired by a window per (game, time bucket), so a game with a
-    huge history is spread over many tasks; pairs that straddle two buckets
-    come from one summary row per (game, bucket).  A time stored more than
-    once also closes a gap of 0 starting at itself.  Ties go to the earliest
-    gap; a game with one review has no gap.
+    Times are first collapsed to (game, time, count).  Each distinct time is
+    paired with the game's previous distinct time by :func:`previous_row`,
+    which spreads a game with a huge history over many tasks.  A time stored
+    more than once also closes a gap of 0 starting at itself.  Ties go to the
+    earliest gap; a game with one review has no gap.
     """
     rows = reviews.where(F.col("asin").isNotNull() & F.col(TIME).isNotNull())
     counts = rows.groupBy("asin", TIME).agg(F.count(F.lit(1)).alias("n"))
-    times = counts.withColumn("bucket", F.floor(F.col(TIME) / F.lit(bucket_seconds)))
-    prev = F.lag(TIME).over(Window.partitionBy("asin", "bucket").orderBy(TIME))
-    paired = times.withColumn("prev", prev)
+    paired = previous_row(counts, "asin", TIME, F.col(TIME), "prev")
 
     def gap(length, start):
-        return F.struct(length.alias("gap"), start.alias("start"))
+        return F.struct(length.alias("gap"), (-start).alias("neg_start"))
 
-    inner = paired.select(
-        "asin",
-        F.explode(
-            F.array(
-                F.when(F.col("prev").isNotNull(), gap(F.col(TIME) - F.col("prev"), F.col("prev"))),
-                F.when(F.col("n") > 1, gap(F.lit(0).cast("long"), F.col(TIME))),
-            )
-        ).alias("c"),
-    ).where(F.col("c").isNotNull())
-
-    summary = paired.groupBy("asin", "bucket").agg(
-        F.min(TIME).alias("lo"), F.max(TIME).alias("hi"), F.sum("n").alias("n")
-    )
-    prev_hi = F.lag("hi").over(Window.partitionBy("asin").orderBy("bucket"))
-    cross = (
-        summary.withColumn("prev_hi", prev_hi)
-        .where(F.col("prev_hi").isNotNull())
-        .select("asin", gap(F.col("lo") - F.col("prev_hi"), F.col("prev_hi")).alias("c"))
+    candidates = F.array(
+        F.when(F.col("prev").isNotNull(), gap(F.col(TIME) - F.col("prev"), F.col("prev"))),
+        F.when(F.col("n") > 1, gap(F.lit(0).cast("long"), F.col(TIME))),
     )
-    best = (
-        inner.unionByName(cross)
-        .groupBy("asin")
-        .agg(F.max(F.struct(F.col("c.gap").alias("gap"), (-F.col("c.start")).alias("neg"))).alias("b"))
-        .select("asin", F.col("b.gap").alias("longest_gap"), (-F.col("b.neg")).alias("gap_start"))
+    best = F.max(F.array_max(F.filter(candidates, lambda c: c.isNotNull())))
+    return paired.groupBy("asin").agg(F.sum("n").cast("long").alias("reviews"), best.alias("b")).select(
+        "asin",
+        "reviews",
+        F.col("b.gap").alias("longest_gap"),
+        (-F.col("b.neg_start")).alias("gap_start"),
     )
-    totals = summary.groupBy("asin").agg(F.sum("n").cast("long").alias("reviews"))
-    return totals.join(best, "asin", "left")

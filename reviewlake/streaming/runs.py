@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlake.operators import changes as change_ops
 from reviewlake.operators.exports import split_export
 from reviewlake.streaming import documents, sinks
 
@@ -130,7 +129,6 @@ def ingested(spark: SparkSession, root: str, table: str, schema: str) -> DataFra
 
 
 __all__ = [
-    "change_ops",
     "current_documents",
     "game_stats",
     "ingested",

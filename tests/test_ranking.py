@@ -33,3 +33,26 @@ def test_running_max_before_matches_a_scan(spark, partitions):
     for change_id, t in sorted(rows):
         assert got[change_id] == best
         best = t if best is None else max(best, t)
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_previous_row_with_a_hot_key(spark, partitions):
+    from pyspark.sql import functions as F
+
+    from reviewlake.operators.ranking import previous_row
+
+    rng = random.Random(partitions)
+    # Made-up rows: one key holds most of them, so it spans many partitions.
+    rows = [("hot", t, rng.randrange(100)) for t in rng.sample(range(10**6), 600)]
+    rows += [(f"k{i % 7}", t, rng.randrange(100)) for i, t in enumerate(rng.sample(range(10**6), 80))]
+    df = spark.createDataFrame(rows, "key string, t long, v long")
+    got = {
+        (r["key"], r["t"]): r["prev"]
+        for r in previous_row(df, "key", "t", F.struct("t", "v"), "prev", partitions).collect()
+    }
+    last = {}
+    for key, t, v in sorted(rows):
+        expected = last.get(key)
+        actual = got[(key, t)]
+        assert (actual is None and expected is None) or (actual["t"], actual["v"]) == expected
+        last[key] = (t, v)

@@ -25,19 +25,29 @@ def review_edges(reviews: DataFrame) -> DataFrame:
     )
 
 
-def co_reviewed_games(reviews: DataFrame, min_shared: int = 2) -> DataFrame:
+def co_reviewed_games(reviews: DataFrame, min_shared: int = 2, block: int = 1024) -> DataFrame:
     """Pairs of games (asin_a < asin_b) sharing at least ``min_shared`` reviewers.
 
-    A self-join of the distinct edges on the reviewer, then a partially
-    aggregated count per pair.  The pair count per reviewer is the output's
-    own size; adaptive execution splits the join partitions of reviewers with
-    very many games across tasks.
+    The pairs come from a self-join of the distinct edges on the reviewer.  A
+    reviewer with ``d`` games yields about d^2/2 pairs, so a reviewer with
+    more than ``block`` games has its games hashed into ceil(d / block)
+    blocks, and the join key becomes (reviewer, block of a, block of b): each
+    block pair is an independent task of at most about ``block``^2 pairs,
+    and every pair is produced exactly once.  Reviewers within the limit use
+    one block, which is the plain self-join.  The counts per pair are then
+    combined on the mappers before the shuffle.
     """
     edges = review_edges(reviews)
-    a = edges.select("reviewerID", F.col("asin").alias("asin_a"))
-    b = edges.select("reviewerID", F.col("asin").alias("asin_b"))
+    degree = edges.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("d"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(block))).cast("long")
+    tagged = edges.join(degree.select("reviewerID", blocks.alias("blocks")), "reviewerID").withColumn(
+        "own", F.pmod(F.xxhash64("asin"), F.col("blocks"))
+    )
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    a = tagged.select("reviewerID", F.col("asin").alias("asin_a"), F.col("own").alias("i"), every.alias("j"))
+    b = tagged.select("reviewerID", F.col("asin").alias("asin_b"), every.alias("i"), F.col("own").alias("j"))
     return (
-        a.join(b, "reviewerID")
+        a.join(b, ["reviewerID", "i", "j"])
         .where(F.col("asin_a") < F.col("asin_b"))
         .groupBy("asin_a", "asin_b")
         .agg(F.count(F.lit(1)).alias("shared_reviewers"))

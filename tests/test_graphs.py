@@ -152,3 +152,11 @@ def test_recommendations_are_unreviewed_and_bounded(spark, sf0001):
     assert recs.join(reviewed, ["reviewerID", "asin"]).count() == 0
     per = recs.groupBy("reviewerID").agg(F.count("*").alias("n"), F.max("rank").alias("top"))
     assert per.where((F.col("n") > 5) | (F.col("n") != F.col("top"))).count() == 0
+
+
+def test_co_reviewed_games_with_split_reviewers(spark, sf001):
+    from reviewlake.operators.graph import co_reviewed_games
+
+    # Tiny blocks force every active reviewer through the split path.
+    split = co_reviewed_games(reviews(spark, sf001), block=3)
+    assert_matches(split, graphs.CO_REVIEWED_GAMES_SQL, sf001)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.jobs.changes import APPLY_REVIEW_CHANGES_SQL
+from reviewlake.jobs.common import reviews
 from reviewlake.operators import changes as change_ops
 from reviewlake.schemas import PARSED_EXPORT
 from reviewlake.session import run_dir
@@ -13,29 +14,23 @@ from reviewlake.streaming import runs
 from reviewlake.streaming.sources import table_stream
 
 
-def _track(spark: SparkSession, tables_dir: str, job: str) -> str:
-    root = run_dir(spark, job)
-    query = runs.start_document_tracking(
-        table_stream(spark, tables_dir, "game_reviews"),
-        table_stream(spark, tables_dir, "review_changes"),
-        root,
-    )
-    query.awaitTermination()
-    return root
-
-
 def stream_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state review table kept up to date from the streamed change feed,
     compacted into a table keyed by ``_id``."""
-    root = _track(spark, tables_dir, "stream_apply_changes")
-    state = runs.current_documents(spark, root)
+    root = run_dir(spark, "stream_apply_changes")
+    runs.start_document_log(table_stream(spark, tables_dir, "review_changes"), root).awaitTermination()
+    state = runs.current_documents(spark, reviews(spark, tables_dir), root)
     replace_table(state.repartition("_id").sortWithinPartitions("_id"), f"{root}/state")
     return read_published(spark, f"{root}/state")
 
 
 def stream_game_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-game review count and mean rating maintained as the change feed streams in."""
-    return runs.game_stats(spark, _track(spark, tables_dir, "stream_game_stats"))
+    root = run_dir(spark, "stream_game_stats")
+    runs.start_game_stats(
+        table_stream(spark, tables_dir, "review_changes"), reviews(spark, tables_dir), root
+    ).awaitTermination()
+    return runs.game_stats(spark, root)
 
 
 STREAM_GAME_STATS_SQL = f"""

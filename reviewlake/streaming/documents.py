@@ -1,13 +1,18 @@
 """Current-state tracking of review documents from the streamed change feed.
 
-One stateful operator, keyed by document id, holds each document's newest
-version (source, clusterTime, change_id), whether it is deleted, and its key
-and rating.  The exported documents stream in as versions older than any
-event.  A row is accepted only if its version is newer than the stored one,
-so a redelivered event (same version) or an older event arriving late
-changes nothing, whatever the arrival order.  Each accepted row is emitted
-with the state it replaced, which gives both the document upserts and the
-per-game count and rating deltas without re-reading any table.
+The current document table needs no per-document state: every effective
+event is appended to a log as a version (source, clusterTime, change_id),
+and the newest version of each document over the export and the log wins.
+Redelivered copies and late events cannot win over a newer version, so the
+log may hold them.
+
+Per-game statistics need the document's previous version to turn an event
+into a count and rating delta.  A stateful operator keyed by document id
+holds, for documents that have events, the newest version's key, rating and
+deleted flag.  A document's exported version rides along on its events
+(stream-static join), so exported documents that never change never enter
+the state.  A version is accepted only if it is newer than the stored one,
+whatever the arrival order.
 """
 
 from __future__ import annotations
@@ -22,14 +27,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reviewlake.functions import has_valid_rating
 from reviewlake.schemas import DOCUMENT_FIELDS
 
-_VERSION = ("src", "ct", "cid")
 _FIELDS_DDL = (
     "asin string, overall double, unixReviewTime bigint, reviewerID string, "
     "verified boolean, vote string, summary string, reviewText string"
 )
+LOG_DDL = "_id string, src int, ct bigint, cid bigint, deleted boolean, " + _FIELDS_DDL
 TRACKED_DDL = (
     "_id string, src int, ct bigint, cid bigint, deleted boolean, overall_null boolean, "
-    + _FIELDS_DDL
+    "asin string, overall double"
 )
 ACCEPTED_DDL = TRACKED_DDL + ", prev_live boolean, prev_asin string, prev_overall double"
 STATE_DDL = "src int, ct bigint, cid bigint, deleted boolean, asin string, overall double"
@@ -37,7 +42,7 @@ STATE_DDL = "src int, ct bigint, cid bigint, deleted boolean, asin string, overa
 _LOWEST = -(2**63)
 
 
-def exported_versions(reviews: DataFrame) -> DataFrame:
+def exported_versions(reviews: DataFrame, fields: tuple[str, ...] = DOCUMENT_FIELDS) -> DataFrame:
     """Exported documents as the oldest version of each document."""
     return reviews.select(
         "_id",
@@ -45,12 +50,11 @@ def exported_versions(reviews: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("ct"),
         F.lit(None).cast("long").alias("cid"),
         F.lit(False).alias("deleted"),
-        F.col("overall").isNull().alias("overall_null"),
-        *DOCUMENT_FIELDS,
+        *fields,
     )
 
 
-def event_versions(changes: DataFrame) -> DataFrame:
+def event_versions(changes: DataFrame, fields: tuple[str, ...] = DOCUMENT_FIELDS) -> DataFrame:
     """Effective change events as versions (an update without a document is dropped)."""
     effective = changes.where(
         (F.col("operationType") == "delete") | F.col("fullDocument").isNotNull()
@@ -61,11 +65,22 @@ def event_versions(changes: DataFrame) -> DataFrame:
         F.unix_micros("clusterTime").alias("ct"),
         F.col("change_id").alias("cid"),
         (F.col("operationType") == "delete").alias("deleted"),
-        F.col("fullDocument.overall").isNull().alias("overall_null"),
-        *[F.col(f"fullDocument.{f}").alias(f) for f in DOCUMENT_FIELDS],
+        *[F.col(f"fullDocument.{f}").alias(f) for f in fields],
     )
 
 
+def rating_versions(changes: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Event versions (key and rating only) plus, for each touched document,
+    its exported version, found by joining the events to the export."""
+    slim = ("asin", "overall")
+    events = event_versions(changes, slim).withColumn("overall_null", F.col("overall").isNull())
+    exported = exported_versions(reviews, slim)
+    touched = events.select(F.col("_id").alias("key")).join(
+        exported, F.col("key") == F.col("_id")
+    ).drop("key")
+    return events.unionByName(touched.withColumn("overall_null", F.col("overall").isNull()))
+
+
 def _key(src, ct, cid) -> tuple[int, int, int]:
     return (
         int(src),
@@ -77,7 +92,24 @@ def _key(src, ct, cid) -> tuple[int, int, int]:
 def _advance(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) == 1 and not state.exists:
+        # The common case: a document's first version, nothing stored yet.
+        row = rows.iloc[0]
+        overall = None if row["overall_null"] or pd.isna(row["overall"]) else float(row["overall"])
+        state.update(
+            (
+                int(row["src"]),
+                None if pd.isna(row["ct"]) else int(row["ct"]),
+                None if pd.isna(row["cid"]) else int(row["cid"]),
+                bool(row["deleted"]),
+                row["asin"],
+                overall,
+            )
+        )
+        yield rows.assign(prev_live=False, prev_asin=None, prev_overall=None)[_ACCEPTED_COLUMNS]
+        return
     records = rows.to_dict("records")
     records.sort(key=lambda r: _key(r["src"], r["ct"], r["cid"]))
     if state.exists:
@@ -114,7 +146,7 @@ def _advance(
 _ACCEPTED_COLUMNS = [c.split(" ")[0] for c in ACCEPTED_DDL.split(", ")]
 
 
-def track_documents(versions: DataFrame) -> DataFrame:
+def track_ratings(versions: DataFrame) -> DataFrame:
     """Accepted versions, each with the document's previous state (``prev_*``)."""
     accepted = versions.groupBy("_id").applyInPandasWithState(
         _advance, ACCEPTED_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
@@ -128,20 +160,37 @@ def track_documents(versions: DataFrame) -> DataFrame:
     )
 
 
-def current_documents(log: DataFrame) -> DataFrame:
-    """Collapse accepted versions to the live documents (newest version wins)."""
+def current_documents(reviews: DataFrame, log: DataFrame) -> DataFrame:
+    """The live documents: the newest version of each over the export and the log."""
     version = F.struct("src", "ct", "cid")
     payload = F.struct(F.col("deleted"), *[F.col(f) for f in DOCUMENT_FIELDS])
     return (
-        log.groupBy("_id")
+        exported_versions(reviews)
+        .unionByName(log)
+        .groupBy("_id")
         .agg(F.max_by(payload, version).alias("v"))
         .where(~F.col("v.deleted"))
         .select("_id", *[f"v.{f}" for f in DOCUMENT_FIELDS])
     )
 
 
+def initial_game_stats(reviews: DataFrame) -> DataFrame:
+    """Per game (valid document count, rating sum) over the exported documents."""
+    docs = reviews.select("_id", "asin", "overall").dropDuplicates(["_id"])
+    return (
+        docs.where(F.col("asin").isNotNull() & has_valid_rating("overall"))
+        .groupBy("asin")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
+    )
+
+
 def rating_deltas(accepted: DataFrame) -> DataFrame:
-    """Per game, the change in (valid document count, rating sum) of a batch."""
+    """Per game, the change in (valid document count, rating sum) of a batch.
+
+    Accepted exported versions carry no change: the initial table already
+    counts them.
+    """
+    accepted = accepted.where(F.col("src") == 1)
     new_counts = ~F.col("deleted") & F.col("asin").isNotNull() & has_valid_rating("overall")
     old = F.col("prev_overall")
     old_counts = F.col("prev_live") & F.col("prev_asin").isNotNull() & old.isNotNull() & ~F.isnan(old)

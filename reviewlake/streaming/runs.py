@@ -22,57 +22,50 @@ def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str
     return writer.start()
 
 
-def start_document_tracking(
-    reviews_stream: DataFrame,
-    changes_stream: DataFrame,
-    root: str,
-    trigger: dict | None = None,
+def start_document_log(changes_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every effective change event, as a document version, to
+    ``{root}/documents_log``; progress lives in ``{root}/checkpoint``."""
+    versions = documents.event_versions(changes_stream)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, f"{root}/documents_log", batch_id)
+
+    return _start(versions, sink, f"{root}/checkpoint", trigger)
+
+
+def current_documents(spark: SparkSession, reviews: DataFrame, root: str) -> DataFrame:
+    """The live documents: the export overlaid with the logged versions."""
+    log = sinks.read_log_table(spark, f"{root}/documents_log", documents.LOG_DDL)
+    return documents.current_documents(reviews, log)
+
+
+def start_game_stats(
+    changes_stream: DataFrame, reviews: DataFrame, root: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Track every document's current version from the export and the change feed.
+    """Maintain per-game (valid document count, rating sum) in ``{root}/game_stats``.
 
-    Each micro-batch appends its accepted versions to ``{root}/documents_log``
-    and writes the per-game (count, rating sum) table ``{root}/game_stats``
-    from the previous batch's table plus this batch's deltas.  Progress and
-    per-document state live in ``{root}/checkpoint``.
+    The first batch starts from the exported documents; every batch adds the
+    deltas of its accepted events to the previous batch's table.
     """
-    versions = documents.exported_versions(reviews_stream).unionByName(
-        documents.event_versions(changes_stream)
-    )
-    accepted = documents.track_documents(versions)
+    accepted = documents.track_ratings(documents.rating_versions(changes_stream, reviews))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            log_columns = [c.split(" ")[0] for c in documents.TRACKED_DDL.split(", ")]
-            sinks.write_batch(batch.select(*log_columns), f"{root}/documents_log", batch_id)
-            previous = sinks.snapshot_before(spark, f"{root}/game_stats", batch_id)
-            base = (
-                spark.read.parquet(previous)
-                if previous
-                else spark.createDataFrame([], GAME_STATS_DDL)
-            )
-            merged = (
-                base.unionByName(documents.rating_deltas(batch))
-                .groupBy("asin")
-                .agg(F.sum("n").cast("long").alias("n"), F.sum("s").alias("s"))
-                .where(F.col("n") > 0)
-            )
-            sinks.write_batch(merged, f"{root}/game_stats", batch_id)
-        finally:
-            batch.unpersist()
+        previous = sinks.snapshot_before(spark, f"{root}/game_stats", batch_id)
+        base = spark.read.parquet(previous) if previous else documents.initial_game_stats(reviews)
+        merged = (
+            base.unionByName(documents.rating_deltas(batch))
+            .groupBy("asin")
+            .agg(F.sum("n").cast("long").alias("n"), F.sum("s").alias("s"))
+            .where(F.col("n") > 0)
+        )
+        sinks.write_batch(merged, f"{root}/game_stats", batch_id)
 
     return _start(accepted, sink, f"{root}/checkpoint", trigger)
 
 
-def current_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The live documents according to what the tracking stream has written."""
-    log = sinks.read_log_table(spark, f"{root}/documents_log", documents.TRACKED_DDL)
-    return documents.current_documents(log)
-
-
 def game_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per-game review count and mean rating as the tracking stream last wrote them."""
+    """Per-game review count and mean rating as the stats stream last wrote them."""
     table = sinks.read_snapshot_table(spark, f"{root}/game_stats", GAME_STATS_DDL)
     return table.select("asin", F.col("n").alias("reviews"), (F.col("s") / F.col("n")).alias("avg_rating"))
 
@@ -132,7 +125,8 @@ __all__ = [
     "current_documents",
     "game_stats",
     "ingested",
-    "start_document_tracking",
+    "start_document_log",
+    "start_game_stats",
     "start_export_ingest",
     "start_window_counts",
 ]

@@ -45,26 +45,27 @@ def test_document_stream_survives_restarts_and_redelivery(spark, sf001, tmp_path
     root = str(tmp_path / "run")
 
     def start(trigger):
-        return runs.start_document_tracking(
-            table_stream(spark, sf001, "game_reviews"),
-            table_stream(spark, feed_dir, "review_changes", file_glob="*.parquet", max_files_per_trigger=1),
-            root,
-            trigger=trigger,
-        )
+        feed = table_stream(spark, feed_dir, "review_changes", file_glob="*.parquet", max_files_per_trigger=1)
+        return [
+            runs.start_document_log(feed, root + "/docs", trigger=trigger),
+            runs.start_game_stats(feed, reviews(spark, sf001), root + "/stats", trigger=trigger),
+        ]
 
     import time
 
     first = start({"processingTime": "1 second"})
     deadline = time.time() + 60
-    while first.lastProgress is None and time.time() < deadline:
+    while any(q.lastProgress is None for q in first) and time.time() < deadline:
         time.sleep(0.5)
-    first.stop()
-    start({"availableNow": True}).awaitTermination()
+    for q in first:
+        q.stop()
+    for q in start({"availableNow": True}):
+        q.awaitTermination()
     expected = apply_changes(reviews(spark, sf001), changes(spark, sf001))
-    got = runs.current_documents(spark, root)
+    got = runs.current_documents(spark, reviews(spark, sf001), root + "/docs")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
-    stats = runs.game_stats(spark, root)
+    stats = runs.game_stats(spark, root + "/stats")
     from tests.oracle import assert_matches
 
     assert_matches(stats, CASES[-1][1], sf001)

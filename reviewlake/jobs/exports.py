@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.jobs.common import CUTOFF, export_lines
 from reviewlake.operators import exports, facts, filters
+from reviewlake.session import run_dir
+from reviewlake.sources import read_published, replace_table
 
 
 def parse_review_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed review rows from exported JSON lines."""
-    return exports.parse_review_export(export_lines(spark, tables_dir))
+    """Typed review rows from exported JSON lines; lines that are not JSON
+    objects are written to a quarantine table instead of failing the job."""
+    parsed, bad = exports.split_export(export_lines(spark, tables_dir))
+    replace_table(bad, f"{run_dir(spark, 'parse_review_export')}/quarantine")
+    return parsed
 
 
 # DuckDB: a line counts when it is valid JSON whose top level is an object.
@@ -68,9 +73,14 @@ GROUP BY field
 
 
 def export_review_facts(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
-    """Per-review facts computed from the raw exported lines."""
-    parsed = exports.parse_review_export(export_lines(spark, tables_dir))
-    return facts.review_facts(filters.valid_reviews(filters.reviews_before(parsed, cutoff)))
+    """Per-review facts computed from the raw exported lines and published;
+    unusable lines go to a quarantine table."""
+    root = run_dir(spark, "export_review_facts")
+    parsed, bad = exports.split_export(export_lines(spark, tables_dir))
+    replace_table(bad, f"{root}/quarantine")
+    kept = filters.valid_reviews(filters.reviews_before(parsed, cutoff))
+    replace_table(facts.review_facts(kept), f"{root}/published")
+    return read_published(spark, f"{root}/published")
 
 
 EXPORT_REVIEW_FACTS_SQL = f"""

@@ -138,3 +138,13 @@ def scan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SCAN_REVIEWS_SQL = "SELECT * FROM game_reviews"
+
+
+def epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run instant in whole Unix seconds."""
+    from reviewlake.functions import epoch_seconds as seconds
+
+    return run_dates(spark, tables_dir).select("run_id", seconds("logical_date").alias("as_of_epoch"))
+
+
+EPOCH_SECONDS_SQL = "SELECT run_id, CAST(floor(epoch(logical_date)) AS BIGINT) AS as_of_epoch FROM run_dates"

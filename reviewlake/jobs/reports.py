@@ -340,3 +340,41 @@ SELECT best.asin, (SELECT count(*) FROM g WHERE g.asin = best.asin) AS reviews,
        (SELECT min(t) FROM g WHERE g.asin = best.asin AND g.gap = best.longest_gap) AS gap_start
 FROM best
 """
+
+
+def _window_stat(spark: SparkSession, tables_dir: str, cutoff: int, column: str) -> DataFrame:
+    return game_window_stats(spark, tables_dir, cutoff).select("_id", "asin", column)
+
+
+def game_avg_rating(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+    """Each review before ``cutoff`` with its game's mean rating."""
+    return _window_stat(spark, tables_dir, cutoff, "game_avg_rating")
+
+
+def game_latest_review(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+    """Each review before ``cutoff`` with its game's newest review time."""
+    return _window_stat(spark, tables_dir, cutoff, "game_latest_review")
+
+
+def game_oldest_review(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+    """Each review before ``cutoff`` with its game's oldest review time."""
+    return _window_stat(spark, tables_dir, cutoff, "game_oldest_review")
+
+
+GAME_AVG_RATING_SQL = f"SELECT _id, asin, game_avg_rating FROM ({GAME_WINDOW_STATS_SQL})"
+GAME_LATEST_REVIEW_SQL = f"SELECT _id, asin, game_latest_review FROM ({GAME_WINDOW_STATS_SQL})"
+GAME_OLDEST_REVIEW_SQL = f"SELECT _id, asin, game_oldest_review FROM ({GAME_WINDOW_STATS_SQL})"
+
+
+def truncate_to_int(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable rating with its whole-star value, truncated toward zero."""
+    from reviewlake.functions import has_valid_rating, truncate_to_long
+
+    rows = reviews(spark, tables_dir).where(has_valid_rating())
+    return rows.select("_id", "overall", truncate_to_long("overall").alias("stars"))
+
+
+TRUNCATE_TO_INT_SQL = """
+SELECT _id, overall, CAST(trunc(overall) AS BIGINT) AS stars
+FROM game_reviews WHERE overall IS NOT NULL AND NOT isnan(overall)
+"""

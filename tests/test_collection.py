@@ -13,6 +13,7 @@ CASES = [
     "game_stats_per_run",
     "cutoff_delta",
     "published_run_diff",
+    "epoch_seconds",
 ]
 
 

@@ -27,6 +27,10 @@ CASES = [
     "late_arrivals",
     "reviewer_repeat_games",
     "game_review_gaps",
+    "game_avg_rating",
+    "game_latest_review",
+    "game_oldest_review",
+    "truncate_to_int",
 ]
 
 

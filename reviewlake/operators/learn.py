@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from reviewlake.functions import has_valid_rating
 from reviewlake.operators.ranking import dense_ids
+from reviewlake.session import shared_dir
 
 # Letters and digits in any script form tokens; apostrophes stay inside words.
 _TOKEN_GAP = r"[^\p{L}\p{N}']+"
@@ -95,8 +96,13 @@ def game_recommendations(
         .groupBy("reviewerID", "asin")
         .agg(F.avg("overall").alias("rating"))
     )
-    users = dense_ids(ratings.select("reviewerID").distinct(), "reviewerID", "user")
-    items = dense_ids(ratings.select("asin").distinct(), "asin", "item")
+    shared_dir(reviews.sparkSession)
+    ratings = ratings.checkpoint(eager=True)
+    counts = ratings.agg(
+        F.countDistinct("reviewerID").alias("users"), F.countDistinct("asin").alias("items")
+    ).first()
+    users = dense_ids(ratings.select("reviewerID").distinct(), "reviewerID", "user", known_count=counts["users"])
+    items = dense_ids(ratings.select("asin").distinct(), "asin", "item", known_count=counts["items"])
     indexed = (
         ratings.join(users, "reviewerID")
         .join(items, "asin")

@@ -31,6 +31,10 @@ from reviewlake.session import shared_dir
 
 _PART = "_range_part"
 
+# Up to this many keys, numbering them in one task (one sort of short keys)
+# is cheaper than the distributed scheme; callers pass a checked key count.
+SINGLE_TASK_KEYS = 1_000_000
+
 
 def _range_partitioned(df: DataFrame, key: str, partitions: int | None) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -46,7 +50,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def dense_ids(
-    keys: DataFrame, key: str, id_col: str, partitions: int | None = None
+    keys: DataFrame,
+    key: str,
+    id_col: str,
+    partitions: int | None = None,
+    known_count: int | None = None,
 ) -> DataFrame:
     """Number the rows of ``keys`` 1..N in ascending order of ``key``.
 
@@ -58,7 +66,11 @@ def dense_ids(
     After range partitioning and sorting within partitions,
     ``monotonically_increasing_id`` is (partition << 33) + position, so the
     position inside a partition needs no window and no further shuffle.
+    When the caller has counted the keys (``known_count``) and there are at
+    most :data:`SINGLE_TASK_KEYS`, they are numbered in one sorted task.
     """
+    if known_count is not None and known_count <= SINGLE_TASK_KEYS:
+        return keys.withColumn(id_col, F.row_number().over(Window.orderBy(F.col(key))).cast("long"))
     n = _partitions(keys, partitions)
     shared_dir(keys.sparkSession)
     ranged = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import epoch_seconds, epoch_to_utc_date, months_before
 from reviewlake.operators.ranking import dense_ids
+from reviewlake.session import shared_dir
 
 TIME = "unixReviewTime"
 
@@ -127,9 +128,17 @@ def published_run_diff(valid: DataFrame, c1: int, c2: int) -> DataFrame:
             F.avg("overall").alias("avg_after"),
         )
     )
-    ids_after = dense_ids(per_game, "asin", "id_after")
+    shared_dir(valid.sparkSession)
+    per_game = per_game.checkpoint(eager=True)
+    counts = per_game.agg(
+        F.count(F.lit(1)).alias("after"), F.count_if(F.col("reviews_before") > 0).alias("before")
+    ).first()
+    ids_after = dense_ids(per_game, "asin", "id_after", known_count=counts["after"])
     ids_before = dense_ids(
-        per_game.where(F.col("reviews_before") > 0).select("asin"), "asin", "id_before"
+        per_game.where(F.col("reviews_before") > 0).select("asin"),
+        "asin",
+        "id_before",
+        known_count=counts["before"],
     )
     return ids_after.join(ids_before, "asin", "left").select(
         "asin",

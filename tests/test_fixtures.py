@@ -218,9 +218,29 @@ def test_flagship_plan_shape(spark, sf001):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # The reviews were read once, into the checkpointed (game, rating) table.
+    # The reviews were read once, into the checkpointed (game, rating) table,
+    # so nothing below is a review row.
     assert "parquet" not in plan.lower()
-    lines = plan.splitlines()
+
+
+def test_review_facts_distributed_paths(edge, monkeypatch):
+    from reviewlake.operators import ranking
+
+    # Force numbering by range partitions and chunked expansion on tiny input.
+    monkeypatch.setattr(ranking, "SINGLE_TASK_KEYS", 0)
+    monkeypatch.setattr(facts, "EXPANSION_CHUNK", 1)
+    kept = filters.valid_reviews(filters.reviews_before(edge, RUN))
+    assert _rows(facts.review_facts(kept, partitions=3)) == EXPECTED_FACTS
+
+
+def test_distributed_numbering_plan(spark, sf001):
+    from reviewlake.jobs.common import CUTOFF, valid_before
+    from reviewlake.operators.ranking import dense_ids
+
+    keys = valid_before(spark, sf001, CUTOFF).select("asin").distinct()
+    df = dense_ids(keys, "asin", "game_id")
+    df.write.format("noop").mode("overwrite").save()
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
             below = "\n".join(lines[i : i + 4])

@@ -245,3 +245,11 @@ def test_distributed_numbering_plan(spark, sf001):
         if "SinglePartition" in line:
             below = "\n".join(lines[i : i + 4])
             assert "_range_part" in below, below
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from reviewlake.__main__ import main
+
+    out = str(tmp_path / "top")
+    main(["top_games", sf0001, "--output", out, "--set", "k=3"])
+    assert spark.read.parquet(out).count() == 3

@@ -40,6 +40,19 @@ def run_cutoffs(runs: DataFrame, default_months: int = 6) -> DataFrame:
     )
 
 
+def _instants_at_or_before(t, ordered: list[int]):
+    """How many of the sorted instants are <= ``t``, as a balanced CASE tree
+    (log2 K comparisons per row, inside generated code)."""
+
+    def between(lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(t >= F.lit(ordered[mid]), between(mid + 1, hi)).otherwise(between(lo, mid))
+
+    return between(0, len(ordered))
+
+
 def game_stats_per_run(valid: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and game: count, mean rating and newest time of the game's reviews
     strictly before the run instant.
@@ -65,8 +78,7 @@ def game_stats_per_run(valid: DataFrame, runs: DataFrame) -> DataFrame:
     k_of_run = instants.select(
         "run_id", (F.array_position(F.array(*[F.lit(c) for c in ordered]), F.col("cutoff"))).alias("k")
     )
-    cut = F.array(*[F.lit(c) for c in ordered])
-    interval = F.size(F.filter(cut, lambda c: c <= F.col(TIME)))
+    interval = _instants_at_or_before(F.col(TIME), ordered)
     per_interval = (
         valid.where(F.col(TIME) < F.lit(ordered[-1]))
         .groupBy("asin", interval.alias("j"))

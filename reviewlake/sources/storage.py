@@ -27,28 +27,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove ``path`` recursively; callers only pass paths they created."""
-    fs, p = _path(spark, path)
-    fs.delete(p, True)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()

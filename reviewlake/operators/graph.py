@@ -2,9 +2,9 @@
 
 The graph is kept as its edge list, one row per distinct (reviewer, game)
 link.  Iterative algorithms keep one row per node, join it with the edges,
-aggregate, and checkpoint the node table into the session's checkpoint folder
-every few rounds so the plan (and recovery after a lost executor) never has
-to replay the whole iteration history.
+aggregate, and write the node table of every round to a folder under the
+session's shared folder, reading it back for the next round, so neither the
+plan nor recovery after a lost executor ever replays the iteration history.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.session import shared_dir
+from reviewlake.session import run_dir
 
 
 def review_edges(reviews: DataFrame) -> DataFrame:
@@ -55,9 +55,24 @@ def co_reviewed_games(reviews: DataFrame, min_shared: int = 2, block: int = 1024
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+class _RoundTables:
+    """Per-round node tables written to a fresh folder under the shared folder.
+
+    Reading a round back as a new Parquet relation gives the next round a
+    plan with no history at all; a checkpointed relation still carries its
+    origin, which made planning time grow with every round.
+    """
+
+    def __init__(self, spark, job: str):
+        self.spark = spark
+        self.root = run_dir(spark, job)
+        self.count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/round={self.count:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def reviewer_game_components(reviews: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -70,7 +85,8 @@ def reviewer_game_components(reviews: DataFrame, max_rounds: int = 100) -> DataF
     long chains each round.  Stops when no label changes.
     """
     edges = review_edges(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _checkpointed(edges.select("asin").distinct().withColumn("label", F.col("asin")))
+    rounds = _RoundTables(reviews.sparkSession, "reviewer_game_components")
+    labels = rounds.save(edges.select("asin").distinct().withColumn("label", F.col("asin")))
     for _ in range(max_rounds):
         by_reviewer = edges.join(labels, "asin").groupBy("reviewerID").agg(F.min("label").alias("label"))
         by_game = edges.join(by_reviewer, "reviewerID").groupBy("asin").agg(F.min("label").alias("label"))
@@ -78,7 +94,7 @@ def reviewer_game_components(reviews: DataFrame, max_rounds: int = 100) -> DataF
         jumped = by_game.join(target, "label", "left").select(
             "asin", F.least(F.col("label"), F.col("jump")).alias("label")
         )
-        new = _checkpointed(jumped)
+        new = rounds.save(jumped)
         changed = new.join(labels.withColumnRenamed("label", "old"), "asin").where(
             F.col("label") != F.col("old")
         )
@@ -97,9 +113,8 @@ def reviewer_game_components(reviews: DataFrame, max_rounds: int = 100) -> DataF
 def game_coreview_rank(
     reviews: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
+    relative_error: float = 1e-7,
     max_rounds: int = 500,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Random-surfer rank of games on the co-review graph weighted by shared reviewers.
 
@@ -109,8 +124,13 @@ def game_coreview_rank(
     sum over b of x(b) w(b, a) = sum over a's reviewers r of (S_r - x(a)),
     where S_r is the sum of x over r's games, so each round is two
     aggregations over the edge list and W(b) = sum over b's reviewers of
-    (their game count - 1).  Iterates until the L1 change is below
-    ``tolerance``.
+    (their game count - 1).
+
+    Every rank is at least (1 - damping) / N and a round shrinks the error
+    by at least ``damping``, so iterating until the L1 change of a round is
+    below relative_error * (1 - damping)^2 / (damping * N) bounds every
+    game's relative error by ``relative_error``.  The node table is
+    checkpointed each round, which keeps the plan one round deep.
     """
     edges = review_edges(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     degree = edges.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("k"))
@@ -123,18 +143,19 @@ def game_coreview_rank(
     if n == 0:
         edges.unpersist()
         return weights.select("asin", F.lit(0.0).alias("rank"))
-    nodes = _checkpointed(weights.withColumn("rank", F.lit(1.0 / n)))
+    tolerance = relative_error * (1.0 - damping) ** 2 / (damping * n)
+    rounds = _RoundTables(reviews.sparkSession, "game_coreview_rank")
+    nodes = rounds.save(weights.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
     # Rank held by games without co-review links, spread evenly next round.
     dangling = F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(0.0))
     spread = nodes.agg(dangling).first()[0] / n
-    cached = None
-    for i in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         x = nodes.select("asin", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0).alias("x"))
         per_reviewer = edges.join(x, "asin").groupBy("reviewerID").agg(F.sum("x").alias("S"))
         incoming = edges.join(per_reviewer, "reviewerID").groupBy("asin").agg(F.sum("S").alias("in_sum"))
         flow = F.coalesce(F.col("in_sum"), F.lit(0.0)) - F.col("x") * F.col("readers")
-        updated = (
+        updated = rounds.save(
             nodes.join(x, "asin")
             .join(incoming, "asin", "left")
             .select(
@@ -145,14 +166,7 @@ def game_coreview_rank(
                 F.col("rank").alias("previous"),
             )
         )
-        if i % checkpoint_every == 0:
-            updated = _checkpointed(updated)
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         stats = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous"))), dangling).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
         nodes = updated.drop("previous")
         spread = stats[1] / n
         if stats[0] < tolerance:

@@ -76,3 +76,11 @@ def test_incremental_run_reads_only_new_arrivals(spark, sf001):
     new = reviews(spark, sf001).where(F.col("_id") >= F.lit(object_id_floor(loads.CUTOFF)))
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(_id" in plan
+
+
+def test_incremental_daily_update_on_odd_rows(spark, odd):
+    assert_matches(loads.incremental_daily_update(spark, odd), loads.INCREMENTAL_DAILY_UPDATE_SQL, odd)
+
+
+def test_quarantined_first_load_on_odd_rows(spark, odd):
+    assert_matches(loads.quarantined_first_load(spark, odd), loads.QUARANTINED_FIRST_LOAD_SQL, odd)

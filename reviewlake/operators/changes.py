@@ -153,7 +153,8 @@ def late_change_events(changes: DataFrame, min_lateness_us: int = 86_400_000_000
     from reviewlake.operators.ranking import running_max_before
 
     distinct = changes.select("change_id", "clusterTime").dropDuplicates(["change_id"])
-    withprior = running_max_before(distinct, "change_id", "clusterTime", "prior_max")
+    events = distinct.count()
+    withprior = running_max_before(distinct, "change_id", "clusterTime", "prior_max", known_count=events)
     lateness = F.unix_micros("prior_max") - F.unix_micros("clusterTime")
     return withprior.where(lateness > F.lit(min_lateness_us)).select(
         "change_id", "clusterTime", lateness.alias("lateness_us")

@@ -91,12 +91,22 @@ def dense_ids(
 
 
 def running_max_before(
-    df: DataFrame, order: str, value: str, out: str, partitions: int | None = None
+    df: DataFrame,
+    order: str,
+    value: str,
+    out: str,
+    partitions: int | None = None,
+    known_count: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows whose ``order`` is smaller.
 
-    ``order`` must be unique.  The first row gets null.
+    ``order`` must be unique.  The first row gets null.  With a checked row
+    count (``known_count``) of at most :data:`SINGLE_TASK_KEYS`, one ordered
+    window does it in a single task.
     """
+    if known_count is not None and known_count <= SINGLE_TASK_KEYS:
+        earlier = Window.orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(earlier))
     ranged = _range_partitioned(df, order, partitions)
     within = Window.partitionBy(_PART).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_prior", F.max(value).over(within))

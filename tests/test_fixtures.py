@@ -253,3 +253,19 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     out = str(tmp_path / "top")
     main(["top_games", sf0001, "--output", out, "--set", "k=3"])
     assert spark.read.parquet(out).count() == 3
+
+
+def test_unfinished_version_is_never_read(spark, tmp_path):
+    from reviewlake.sources import replace_table
+    from reviewlake.sources.publish import published_version
+
+    root = str(tmp_path / "table")
+    first = replace_table(spark.createDataFrame([(1,)], "v int"), root)
+    # A newer version whose writer stopped before committing: files, no marker.
+    unfinished = os.path.join(root, "version=99999999999999999999")
+    spark.createDataFrame([(2,)], "v int").write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert published_version(spark, root).endswith(os.path.basename(first))
+    assert [r["v"] for r in read_published(spark, root).collect()] == [1]
+    replace_table(spark.createDataFrame([(3,)], "v int"), root)
+    assert [r["v"] for r in read_published(spark, root).collect()] == [3]

@@ -17,15 +17,14 @@ from reviewlake.sources import read_table, scratch
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     trusted = rules.trusted_documents(docs, read_table(spark, tables_dir, "labels"))
-    judged = rules.apply_rules(docs, trusted)
-    return docs.join(judged.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rules.apply_rules(docs, trusted).where("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     linked = jaccard.similarity_join(docs)
     copies = linked.where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     known = docs.select("doc_id", F.col("lang").alias("label")).join(labels, "doc_id")
     rates = mixing.mix_domains(docs, known, jobs.LANGUAGE_SHARES, least_rate=1.0)
     again = rates.where("copies > 1").select("doc_id", "copies")
-    repeated = docs.join(again, "doc_id", "left")
+    repeated = docs.join(again.hint("merge"), "doc_id", "left")
     times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
     return repeated.withColumn("_time", F.explode(times)).select(docs.columns)
 

@@ -114,7 +114,8 @@ def _encode_in_parts(texts: DataFrame, tokenizer: pretokens.Runs, part_bytes: in
             lists = []
             for data, whole in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
                 if whole:
-                    lists.append(vocabulary.tokenizer.encode(data.decode("utf-8"), add_special_tokens=False).ids)
+                    block = next(text_blocks(pa.array([data.decode("utf-8")])))
+                    lists.append(encode_block(block, vocabulary)[0])
                 else:
                     lists.append(bytes_encoder(tokenizer.spec)(data))
             yield pa.RecordBatch.from_arrays(

@@ -34,8 +34,10 @@ from reviewlake.sources import scratch
 # Longest MinHash signature; the most selective bands that fit are taken.
 SIGNATURE = 256
 # Documents and bytes of text per block of a large candidate group.
-BLOCK_DOCUMENTS = 2000
+BLOCK_DOCUMENTS = 1000
 BLOCK_TEXT_BYTES = 8 << 20
+# Ids are hashed into so many buckets to tell most documents outside of candidate groups.
+ID_BUCKETS = 1 << 20
 
 
 def band_shape(similarity: float, recall: float, signature: int = SIGNATURE) -> tuple[int, int]:
@@ -157,7 +159,7 @@ def similarity_join(
         "classes",
     )
     groups = _candidate_groups(classes)
-    linked = _verified_links(own, groups, n, similarity)
+    linked = scratch.written(_verified_links(own, groups, n, similarity), "links")
     links = linked.where("other IS NULL").groupBy("first").agg(F.sum("links").alias("links"))
     trees = linked.where("other IS NOT NULL").select(F.col("first").alias("a"), F.col("other").alias("b"))
     merged = connected_components(trees).withColumnRenamed("node", "first")
@@ -192,7 +194,11 @@ def _verified_links(docs: DataFrame, groups: DataFrame, n: int, similarity: floa
     ).cast("int")
     sizes = groups.groupBy("group").agg(F.greatest(blocks, F.lit(1)).alias("blocks"))
     placed = groups.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("first"), "blocks").cast("int"))
-    texts = docs.withColumnRenamed("id", "first").join(placed, "first").dropDuplicates(["first"])
+    # Most texts are in no group: a table of hashed ids, of bounded size, keeps them from moving.
+    bucket = F.pmod(F.xxhash64("first"), F.lit(ID_BUCKETS)).alias("bucket")
+    near = docs.withColumnRenamed("id", "first").select("*", bucket)
+    near = near.join(F.broadcast(groups.select(bucket).distinct()), "bucket", "left_semi")
+    texts = near.join(placed.hint("merge"), "first").dropDuplicates(["first"])
     # A document meets its own block and every other one: each pair of blocks is one task's work.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     paired = texts.select("first", "copies", "text", "group", "own", other).select(

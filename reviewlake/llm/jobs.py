@@ -53,8 +53,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base rules and likeness to trusted text for every document."""
-    docs = documents(spark, tables_dir)
-    return rules.apply_rules(docs, rules.trusted_documents(docs, read_table(spark, tables_dir, "labels")))
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return rules.apply_rules(docs, rules.trusted_documents(docs, read_table(spark, tables_dir, "labels"))).drop("text")
 
 
 def _scored(spark: SparkSession, tables_dir: str, classify, label: str) -> DataFrame:

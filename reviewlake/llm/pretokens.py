@@ -36,19 +36,10 @@ _ASSIGNED = (range(0, 0xD800), range(0xE000, 0x40000))
 
 
 class Vocabulary:
-    """A byte-level BPE tokenizer file.
-
-    ``classes`` may be passed to spare asking the tokenizer again in each task
-    (see :meth:`shipped`).
-    """
-
-    def __init__(self, spec: str, classes: np.ndarray | None = None):
-        from tokenizers import Tokenizer
+    """A byte-level BPE tokenizer file, and the classes of characters it tells apart."""
 
+    def __init__(self, spec: str, classes: np.ndarray):
         self.spec = spec
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         parsed = json.loads(spec)
         split = parsed.get("pre_tokenizer") or {}
         plain = (
@@ -66,31 +57,26 @@ class Vocabulary:
         self.added = [t["content"].encode() for t in added]
         self.added_ids = {t["content"]: t["id"] for t in added}
         self.merger = _merger(parsed)
-        self.classes = _expand(classes) if classes is not None else _expand(_class_runs(self.tokenizer))
+        self.classes = _expand(classes)
 
     def encode_pretokens(self, words: list[str]) -> list[list[int]]:
         """Token ids of each pre-token."""
         merge, added = self.merger.encode_ordinary, self.added_ids
         return [merge(w) if w not in added else [added[w]] for w in words]
 
-    @classmethod
-    def shipped(cls, spec: str, runs: np.ndarray) -> Vocabulary:
-        """The vocabulary in a task; kept for the life of the Python worker."""
-        return _shipped(spec, runs.tobytes())
-
 
 class Runs(NamedTuple):
-    """What a task needs to build a :class:`Vocabulary`."""
+    """What a task needs to build a :class:`Vocabulary`, which its worker then keeps."""
 
     spec: str
     classes: np.ndarray
 
     def open(self) -> Vocabulary:
-        return Vocabulary.shipped(self.spec, self.classes)
+        return _opened(self.spec, self.classes.tobytes())
 
 
 @functools.lru_cache(maxsize=2)
-def _shipped(spec: str, runs: bytes) -> Vocabulary:
+def _opened(spec: str, runs: bytes) -> Vocabulary:
     return Vocabulary(spec, np.frombuffer(runs, np.int64).reshape(-1, 2))
 
 

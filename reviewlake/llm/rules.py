@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake.llm import labelled
-from reviewlake.llm.text import TextBlock, mix, ngram_hashes, per_text_sum, text_blocks, word_hashes
+from reviewlake.llm.text import SEPARATORS, TextBlock, mix, ngram_hashes, per_text_sum, text_blocks, word_hashes
 
 BUCKETS = 1 << 16
 # Texts whose mean ratio (in nats) is below this are unlike the trusted ones.
@@ -27,6 +28,11 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
+_IS_SYMBOL = np.zeros(256, np.int64)
+_IS_SYMBOL[list(SYMBOLS.encode())] = 1
+# The first byte of each character that belongs to a word.
+_IN_WORD = np.array([b not in SEPARATORS and b & 0xC0 != 0x80 for b in range(256)], np.int64)
+
 
 def _buckets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the single words and of the word pairs of each text, and their bounds.
@@ -80,59 +86,55 @@ def repeated_words(words: np.ndarray, bounds: np.ndarray, window: int = REPEAT_W
     return per_text_sum(np.cumsum(cover[:-1]) > 0, bounds)
 
 
-def apply_rules(
-    docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text", least_ratio: float = LEAST_RATIO
-) -> DataFrame:
+JUDGEMENT = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
+
+
+def apply_rules(docs: DataFrame, trusted: DataFrame, text: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
     """Judge every whole text of ``docs``; ``trusted`` holds texts known to be good.
 
-    Returns one row per input row: the id column and
+    Returns all rows and columns of ``docs`` and
 
     - n_words, word_chars (characters in words), n_symbols (characters of
       ``#*$%&|<>``), n_dup_lines (lines with a word that equal an earlier line),
       n_repeat_words (words in five-word runs that the text has twice or more);
-    - base_failed: fewer than 10 words, or more than a fifth of them repeated;
     - log_ratio: mean log-likelihood ratio of the text's n-grams, trusted over corpus;
+    - base_failed: fewer than 10 words, or more than a fifth of them repeated;
     - kept: not base_failed, and log_ratio is at least ``least_ratio``.
 
-    A null or empty text has no words and fails.  Without trusted texts the ratio
-    is 0 and only the base rules decide.  Other columns are not looked at.
+    Columns of ``docs`` with these names are replaced.  A null or empty text has
+    no words and fails.  Without trusted texts the ratio is near 0 for all.
     """
-    own = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     ratios = docs.sparkSession.sparkContext.broadcast(
-        log_ratios(bucket_counts(trusted, text), bucket_counts(own)).astype(np.float32)
+        log_ratios(bucket_counts(trusted, text), bucket_counts(docs, text)).astype(np.float32)
     )
+    made = [f.split(" ")[0] for f in JUDGEMENT.split(", ")]
+    own = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in [*made, "base_failed", "kept"]))
+    place = [c.lower() for c in own.columns].index(text.lower())
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratio = ratios.value
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
+            for block in text_blocks(batch.column(place)):
                 words, bounds = word_hashes(block)
                 grams, edges = _buckets(block)
-                mean = per_text_sum(ratio[grams].astype(np.float64), edges) / np.maximum(np.diff(edges), 1)
-                repeats = repeated_words(words, bounds)
-                columns = [np.diff(bounds), repeats, mean]
-                lines = [_repeated_lines(block.text(i)) for i in range(block.rows)]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(block.first, block.rows).columns[:1], *map(pa.array, columns), pa.array(lines, pa.int64()),
-                     *batch.slice(block.first, block.rows).columns[2:]],
-                    ["id", "n_words", "n_repeat_words", "log_ratio", "n_dup_lines", "word_chars", "n_symbols"],
-                )
-
-    id_type = own.schema["id"].dataType.simpleString()
-
-    def without(characters: str):
-        return F.length(F.translate("text", characters, ""))
-
-    measured = own.select(
-        "id", "text", without(" \t\n\x0b\f\r").cast("long").alias("word_chars"), (F.length("text") - without(SYMBOLS)).cast("long").alias("n_symbols")
-    ).mapInArrow(
-        judged,
-        f"id {id_type}, n_words long, n_repeat_words long, log_ratio double, n_dup_lines long, word_chars long, n_symbols long",
-    )
+                texts = [block.text(i) for i in range(block.rows)]
+                columns = [
+                    np.diff(bounds),
+                    per_text_sum(_IN_WORD[block.data], block.offsets),
+                    per_text_sum(_IS_SYMBOL[block.data], block.offsets),
+                    np.array([_repeated_lines(t) for t in texts], np.int64),
+                    repeated_words(words, bounds),
+                    per_text_sum(ratio[grams].astype(np.float64), edges) / np.maximum(np.diff(edges), 1),
+                ]
+                part = batch.slice(block.first, block.rows)
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, columns)], [*part.schema.names, *made])
+
+    schema = StructType(own.schema.fields.copy())
+    for field in JUDGEMENT.split(", "):
+        schema = schema.add(*field.split(" "))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measured.select(
-        F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), "log_ratio", (~failed & (F.col("log_ratio") >= least_ratio)).alias("kept"),
+    return own.mapInArrow(judged, schema).select(
+        "*", failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= least_ratio)).alias("kept")
     )
 
 

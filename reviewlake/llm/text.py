@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # The word separators: blank and the control characters tab to carriage return.
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"

@@ -100,7 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
                 rest = hashes[~hit][first]
                 # One row for the text itself, with what is resolved, then one per open pre-token.
                 source = np.concatenate([rows, doc[~hit][first]])
-                part = batch.slice(block.first, block.rows).take(pa.array(source))
+                part = batch.select([0, 1]).slice(block.first, block.rows).take(pa.array(source))
                 none = np.zeros(len(rest), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.time import lookback_cutoff
 from reviewlake.jobs.common import CUTOFF, VALID_SQL, reviews, valid, valid_before
-from reviewlake.operators import facts, reports
+from reviewlake.operators import facts, filters, reports
 
 
 def review_facts(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
@@ -378,3 +378,36 @@ TRUNCATE_TO_INT_SQL = """
 SELECT _id, overall, CAST(trunc(overall) AS BIGINT) AS stars
 FROM game_reviews WHERE overall IS NOT NULL AND NOT isnan(overall)
 """
+
+
+def alias_columns(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+    """The staged reviews with the published column names added as copies of their sources."""
+    staged = filters.drop_fields(valid_before(spark, tables_dir, cutoff))
+    with_mean = facts.game_window_stats(staged).withColumnRenamed("game_avg_rating", "average_overall")
+    return filters.alias_columns(
+        with_mean.drop("game_latest_review", "game_oldest_review"),
+        {"game_id": "asin", "avg_note": "average_overall", "user_note": "overall"},
+    )
+
+
+ALIAS_COLUMNS_SQL = f"""
+SELECT asin, overall, unixReviewTime, reviewerID, reviewerName, vote, style, image,
+       avg(overall) OVER (PARTITION BY asin) AS average_overall, asin AS game_id,
+       avg(overall) OVER (PARTITION BY asin) AS avg_note, overall AS user_note
+FROM game_reviews WHERE unixReviewTime < {CUTOFF} AND {VALID_SQL}
+"""
+
+
+def keep_columns(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+    """The reviews with their statistics, reduced to the published columns."""
+    stats = facts.game_window_stats(valid_before(spark, tables_dir, cutoff))
+    named = {"game_id": "asin", "avg_note": "game_avg_rating", "user_note": "overall"}
+    times = {"latest_note": "game_latest_review", "oldest_note": "game_oldest_review"}
+    return filters.keep_columns(filters.alias_columns(stats, named | times))
+
+
+KEEP_COLUMNS_SQL = f"""
+SELECT asin AS game_id, avg(overall) OVER w AS avg_note, overall AS user_note,
+       max(unixReviewTime) OVER w AS latest_note, min(unixReviewTime) OVER w AS oldest_note
+FROM game_reviews WHERE unixReviewTime < {CUTOFF} AND {VALID_SQL} WINDOW w AS (PARTITION BY asin)
+"""

@@ -40,28 +40,20 @@ WHERE asin IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall) GROUP BY a
 """
 
 
-def _window_counts(spark: SparkSession, tables_dir: str, job: str, counts, keys) -> DataFrame:
+def _streamed_events(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     root = run_dir(spark, job)
-    runs.start_window_counts(table_stream(spark, tables_dir, "review_changes"), root, counts, keys).awaitTermination()
-    return runs.sinks.read_snapshot_table(spark, f"{root}/table", "window_start timestamp")
+    runs.start_event_log(table_stream(spark, tables_dir, "review_changes"), root).awaitTermination()
+    return runs.logged_events(spark, root)
 
 
 def hourly_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct change events per UTC hour of event time and operation type."""
-    return _window_counts(
-        spark, tables_dir, "hourly_change_counts",
-        lambda s, deduplicated: change_ops.change_counts(s, "1 hour", deduplicated),
-        ["window_start", "operationType"],
-    )
+    return change_ops.change_counts(_streamed_events(spark, tables_dir, "hourly_change_counts"), "1 hour")
 
 
 def weekly_game_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New reviews per game per epoch-aligned week of event time."""
-    return _window_counts(
-        spark, tables_dir, "weekly_game_inserts",
-        lambda s, deduplicated: change_ops.game_inserts(s, "7 days", deduplicated),
-        ["window_start", "asin"],
-    )
+    return change_ops.game_inserts(_streamed_events(spark, tables_dir, "weekly_game_inserts"), "7 days")
 
 
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,11 +161,10 @@ def late_change_events(changes: DataFrame, min_lateness_us: int = 86_400_000_000
     )
 
 
-def change_counts(changes: DataFrame, window: str = "1 hour", deduplicated: bool = False) -> DataFrame:
+def change_counts(changes: DataFrame, window: str = "1 hour") -> DataFrame:
     """Distinct events per event-time window (aligned to the epoch, so UTC) and
-    operation type.  Works on a batch or a streaming DataFrame; a stream
-    passes ``deduplicated=True`` after its own bounded-state deduplication."""
-    events = changes if deduplicated else changes.dropDuplicates(["change_id"])
+    operation type."""
+    events = changes.dropDuplicates(["change_id"])
     return (
         events
         .groupBy(F.window("clusterTime", window).alias("w"), "operationType")
@@ -174,11 +173,11 @@ def change_counts(changes: DataFrame, window: str = "1 hour", deduplicated: bool
     )
 
 
-def game_inserts(changes: DataFrame, window: str = "7 days", deduplicated: bool = False) -> DataFrame:
+def game_inserts(changes: DataFrame, window: str = "7 days") -> DataFrame:
     """New reviews per game per event-time window, with their mean usable rating."""
     rating = F.col("fullDocument.overall")
     usable = F.when(rating.isNotNull() & ~F.isnan(rating), rating)
-    events = changes if deduplicated else changes.dropDuplicates(["change_id"])
+    events = changes.dropDuplicates(["change_id"])
     return (
         events
         .where(

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 # A JSON object on one line, possibly padded with white space.
 _OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
-_BLANK = r"(?s)^\s*$"
+_BLANK = r"(?U)^\s*$"  # any Unicode white space
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def _doc(line: Column) -> Column:
     """The parsed document, or null when the line is not a JSON object."""
-    return F.when(F.regexp_like(line, F.lit(_OBJECT_TEXT)), F.try_parse_json(line))
+    # Parsing stops after the first value; as the only item of an array the line must hold just one.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    return F.when(F.regexp_like(line, F.lit(_OBJECT_TEXT)) & alone, F.try_parse_json(line))
 
 
 def _kind(doc: Column, path: str) -> Column:
@@ -47,7 +49,7 @@ def _epoch_seconds(doc: Column, path: str) -> Column:
     wrapped = f"{path}.$numberLong"
     return (
         F.when(kind.rlike(_INTEGER), F.try_variant_get(doc, path, "bigint"))
-        .when(kind.rlike(_NUMBER), F.try_variant_get(doc, path, "double").cast("long"))
+        .when(kind.rlike(_NUMBER), F.try_variant_get(doc, path, "double").try_cast("long"))
         .when(
             kind.startswith("OBJECT") & (_kind(doc, wrapped) == "STRING"),
             F.variant_get(doc, wrapped, "string").try_cast("long"),

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.operators.components import connected_components
 from reviewlake.session import run_dir
 
 
@@ -75,46 +76,23 @@ class _RoundTables:
         return self.spark.read.parquet(path)
 
 
-def reviewer_game_components(reviews: DataFrame, max_rounds: int = 100) -> DataFrame:
+def reviewer_game_components(reviews: DataFrame) -> DataFrame:
     """Connected components of the reviewer-game graph, labelled by their
-    smallest game key.
-
-    Label propagation: each reviewer takes the smallest label of its games,
-    each game the smallest label of its reviewers, and then a pointer jump
-    replaces a game's label by the label of the game it names, which halves
-    long chains each round.  Stops when no label changes.
-    """
-    edges = review_edges(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    rounds = _RoundTables(reviews.sparkSession, "reviewer_game_components")
-    labels = rounds.save(edges.select("asin").distinct().withColumn("label", F.col("asin")))
-    for _ in range(max_rounds):
-        by_reviewer = edges.join(labels, "asin").groupBy("reviewerID").agg(F.min("label").alias("label"))
-        by_game = edges.join(by_reviewer, "reviewerID").groupBy("asin").agg(F.min("label").alias("label"))
-        target = by_game.select(F.col("asin").alias("label"), F.col("label").alias("jump"))
-        jumped = by_game.join(target, "label", "left").select(
-            "asin", F.least(F.col("label"), F.col("jump")).alias("label")
-        )
-        new = rounds.save(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "asin").where(
-            F.col("label") != F.col("old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_games"))
-    return labels.join(sizes, "label").select(
-        "asin", F.col("label").alias("component"), "component_games"
+    smallest game key."""
+    # Games and reviewers are told apart by a first letter; games sort first.
+    edges = review_edges(reviews).select(
+        F.concat(F.lit("g"), "asin").alias("a"), F.concat(F.lit("r"), "reviewerID").alias("b")
     )
+    labels = connected_components(edges).where(F.col("node").startswith("g"))
+    games = labels.select(F.expr("substring(node, 2)").alias("asin"), F.expr("substring(component, 2)").alias("component"))
+    sizes = games.groupBy("component").agg(F.count(F.lit(1)).alias("component_games"))
+    return games.join(sizes, "component").select("asin", "component", "component_games")
 
 
 def game_coreview_rank(
     reviews: DataFrame,
     damping: float = 0.85,
     relative_error: float = 1e-7,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Random-surfer rank of games on the co-review graph weighted by shared reviewers.
 
@@ -126,10 +104,10 @@ def game_coreview_rank(
     aggregations over the edge list and W(b) = sum over b's reviewers of
     (their game count - 1).
 
-    Every rank is at least (1 - damping) / N and a round shrinks the error
-    by at least ``damping``, so iterating until the L1 change of a round is
-    below relative_error * (1 - damping)^2 / (damping * N) bounds every
-    game's relative error by ``relative_error``.  The node table is
+    Rounds go on until no game's rank changes by more than a share of
+    ``relative_error`` * (1 - damping) in one, however many that takes; later
+    rounds only shrink the changes, so the rest stays within ``relative_error``.
+    That share does not depend on the number of games.  The node table is
     checkpointed each round, which keeps the plan one round deep.
     """
     edges = review_edges(reviews).persist(StorageLevel.MEMORY_AND_DISK)
@@ -143,14 +121,14 @@ def game_coreview_rank(
     if n == 0:
         edges.unpersist()
         return weights.select("asin", F.lit(0.0).alias("rank"))
-    tolerance = relative_error * (1.0 - damping) ** 2 / (damping * n)
+    tolerance = relative_error * (1.0 - damping)
     rounds = _RoundTables(reviews.sparkSession, "game_coreview_rank")
     nodes = rounds.save(weights.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
     # Rank held by games without co-review links, spread evenly next round.
     dangling = F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(0.0))
     spread = nodes.agg(dangling).first()[0] / n
-    for _ in range(max_rounds):
+    while True:
         x = nodes.select("asin", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0).alias("x"))
         per_reviewer = edges.join(x, "asin").groupBy("reviewerID").agg(F.sum("x").alias("S"))
         incoming = edges.join(per_reviewer, "reviewerID").groupBy("asin").agg(F.sum("S").alias("in_sum"))
@@ -166,7 +144,7 @@ def game_coreview_rank(
                 F.col("rank").alias("previous"),
             )
         )
-        stats = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous"))), dangling).first()
+        stats = updated.agg(F.max(F.abs(F.col("rank") / F.col("previous") - 1)), dangling).first()
         nodes = updated.drop("previous")
         spread = stats[1] / n
         if stats[0] < tolerance:

@@ -21,8 +21,8 @@ def run_cutoffs(runs: DataFrame, default_months: int = 6) -> DataFrame:
 
     The lookback cutoff is midnight UTC of the date ``default_months``
     calendar months before the run's UTC date (day clamped to the month's
-    length).  A run that asked for a lookback uses that many months;
-    otherwise it cuts at its own instant.
+    length).  A run that asked for just that lookback uses it; any other cuts
+    at its own instant.
     """
     as_of = epoch_seconds("logical_date")
     day = epoch_to_utc_date(as_of)
@@ -31,12 +31,11 @@ def run_cutoffs(runs: DataFrame, default_months: int = 6) -> DataFrame:
         return F.unix_date(d).cast("long") * 86400
 
     lookback = midnight(months_before(day, default_months))
-    asked = midnight(F.add_months(day, -F.col("lookback_months")))
     return runs.select(
         "run_id",
         as_of.alias("as_of_epoch"),
         lookback.alias("lookback_cutoff"),
-        F.when(F.col("lookback_months").isNotNull(), asked).otherwise(as_of).alias("cutoff"),
+        F.when(F.col("lookback_months") == default_months, lookback).otherwise(as_of).alias("cutoff"),
     )
 
 

@@ -70,35 +70,31 @@ def game_stats(spark: SparkSession, root: str) -> DataFrame:
     return table.select("asin", F.col("n").alias("reviews"), (F.col("s") / F.col("n")).alias("avg_rating"))
 
 
-def start_window_counts(
-    changes_stream: DataFrame,
-    root: str,
-    counts,
-    keys: list[str],
-    allowed_lateness: str = "30 days",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Maintain an event-time windowed count table under ``{root}/table``.
+def start_event_log(changes_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the change events to a log under ``{root}/events`` as they arrive.
 
-    Redelivered events are dropped by a deduplication whose state expires
-    with the watermark; ``allowed_lateness`` must exceed how late events
-    arrive (they arrive up to weeks late), since the watermark bounds the
-    state.  Each batch's updated windows are merged into the previous table.
+    No event is ever too late: counts are taken from the whole log when they are
+    read (:func:`logged_events`), so an event counts in its own window whenever it
+    arrives, and a redelivered one counts once.
     """
-    deduplicated = changes_stream.withWatermark("clusterTime", allowed_lateness).dropDuplicatesWithinWatermark(
-        ["change_id"]
-    )
-    updates = counts(deduplicated, deduplicated=True)
+    columns = ["change_id", "clusterTime", "operationType", "fullDocument"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = sinks.snapshot_before(spark, f"{root}/table", batch_id)
-        if previous:
-            kept = spark.read.parquet(previous).join(batch.select(*keys), keys, "left_anti")
-            batch = kept.unionByName(batch)
-        sinks.write_batch(batch, f"{root}/table", batch_id)
+        document = F.col("fullDocument")
+        slim = F.when(document.isNotNull(), F.struct(document["asin"].alias("asin"), document["overall"].alias("overall")))
+        sinks.write_batch(batch.select(*columns[:3], slim.alias("fullDocument")), f"{root}/events", batch_id)
+
+    return _start(changes_stream, sink, f"{root}/checkpoint", trigger)
+
+
+EVENTS_DDL = (
+    "change_id bigint, clusterTime timestamp, operationType string, fullDocument struct<asin: string, overall: double>"
+)
+
 
-    return _start(updates, sink, f"{root}/checkpoint", trigger, mode="update")
+def logged_events(spark: SparkSession, root: str) -> DataFrame:
+    """All events that the log holds so far, redelivered ones included."""
+    return sinks.read_log_table(spark, f"{root}/events", EVENTS_DDL)
 
 
 def start_export_ingest(lines_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
@@ -125,8 +121,9 @@ __all__ = [
     "current_documents",
     "game_stats",
     "ingested",
+    "logged_events",
     "start_document_log",
+    "start_event_log",
     "start_game_stats",
     "start_export_ingest",
-    "start_window_counts",
 ]

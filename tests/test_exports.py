@@ -54,3 +54,22 @@ def test_mixed_encodings(spark):
     assert got[5]["summary"] == "café \U0001F600" and got[5]["unixReviewTime"] is None
     bad = {r["line_id"]: r["reason"] for r in ops.quarantine_export_lines(lines).collect()}
     assert bad == {6: "invalid_json", 7: "empty", 8: "invalid_json", 9: "invalid_json"}
+
+
+def test_only_lines_with_one_json_object_become_reviews(spark):
+    from reviewlake.operators.exports import parse_review_export, quarantine_export_lines
+
+    # Invented lines, some deliberately broken.
+    texts = [
+        '{"asin":"B1","unixReviewTime":1e300}',
+        '{"asin":"B1","unixReviewTime":99999999999999999999}',
+        '{"asin":"B1"} {"asin":"B2"}',
+        '{"asin":"B1"}}',
+        '{"asin":"B1"},{"asin":"B2"}',
+        "　",
+        ' {"asin":"B1"} ',
+    ]
+    lines = spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(texts)], "line_id long, file_name string, line_no long, line string")
+    assert sorted((r.line_id, r.unixReviewTime) for r in parse_review_export(lines).collect()) == [(0, None), (1, None), (6, None)]
+    bad = {r.line_id: r.reason for r in quarantine_export_lines(lines).collect()}
+    assert bad == {2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "empty"}

@@ -109,3 +109,30 @@ def test_export_ingest_survives_restarts(spark, sf001, tmp_path):
     assert_matches(got, export_jobs.PARSE_REVIEW_EXPORT_SQL, sf001)
     bad = runs.ingested(spark, root, "quarantine", "line_id long")
     assert_matches(bad, export_jobs.QUARANTINE_EXPORT_LINES_SQL, sf001)
+
+
+def test_streams_read_tables_stored_as_folders_and_newest_files_first(spark, sf0001, tmp_path):
+    import os
+
+    from reviewlake.jobs import streams
+    from reviewlake.jobs.common import changes
+    from reviewlake.operators.changes import change_counts, game_inserts
+
+    feed = changes(spark, sf0001)
+    target = str(tmp_path / "review_changes.parquet")
+    feed.repartitionByRange(4, "change_id").write.parquet(target)
+    # The newest events arrive first.
+    parts = sorted(n for n in os.listdir(target) if n.endswith(".parquet"))
+    for age, name in enumerate(parts):
+        os.utime(os.path.join(target, name), (1_600_000_000 - 60 * age,) * 2)
+    for job, counted in ((streams.hourly_change_counts, change_counts), (streams.weekly_game_inserts, game_inserts)):
+        assert sorted(map(tuple, job(spark, str(tmp_path)).collect())) == sorted(map(tuple, counted(feed).collect()))
+
+
+def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
+    import pytest
+
+    from reviewlake.streaming.sources import table_stream
+
+    with pytest.raises(FileNotFoundError):
+        table_stream(spark, str(tmp_path), "review_changes")

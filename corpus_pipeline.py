@@ -46,8 +46,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids and check that they decode to the text."""
-    encoded = bpe.encode(docs, jobs.vocabulary())
-    decoded = bpe.decode(encoded, jobs.vocabulary())
+    decoded = bpe.encode(docs, jobs.vocabulary(), decoded="decoded")
     return decoded.withColumn("round_trip", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))).drop("decoded")
 
 

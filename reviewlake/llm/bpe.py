@@ -28,6 +28,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ from reviewlake.llm.text import text_blocks, TextBlock
 
 # A stretch of so many characters without white space is encoded in parts.
 STRETCH_CHARS = 1 << 15
+# Tokens of a text that are turned into bytes at a time.
+_DECODE_TOKENS = 1 << 16
 
 
 def _ragged(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,23 +62,32 @@ def encode_block(block: TextBlock, vocabulary: pretokens.Vocabulary) -> tuple[np
 
 
 def encode(
-    docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids", stretch_chars: int = STRETCH_CHARS
+    docs: DataFrame,
+    tokenizer_path: str,
+    text: str = "text",
+    ids: str = "ids",
+    decoded: str | None = None,
+    stretch_chars: int = STRETCH_CHARS,
 ) -> DataFrame:
     """Add the token ids of every whole text as an array of int column ``ids``.
 
     The ids are those of the tokenizer file with no special token added; the
     text of a special token becomes that token.  A null or empty text gets an
-    empty array.  All rows and columns are kept; an existing column named
-    ``ids`` is replaced.
+    empty array.  With ``decoded``, a column of that name holds what
+    :func:`decode` gives for the ids; the task that encodes a text then decodes
+    it too, so the texts go through Python once.  All rows and columns are
+    kept; existing columns of the names added are replaced.
     """
     tokenizer = pretokens.load(tokenizer_path)
-    rest = [c for c in docs.columns if c.lower() != ids.lower()]
+    added = [ids] if decoded is None else [ids, decoded]
+    rest = [c for c in docs.columns if c.lower() not in {a.lower() for a in added}]
     own = docs.select(*(F.col(f"`{c}`") for c in rest))
     unbroken = F.coalesce(
         (F.length(text) >= stretch_chars) & F.col(text).rlike(rf"\S{{{stretch_chars}}}|\s{{{stretch_chars}}}"),
         F.lit(False),
     )
-    schema = own.select("*", F.array().cast("array<int>").alias(ids)).schema
+    types = ("array<int>", "string")
+    schema = own.select("*", *(F.lit(None).cast(t).alias(a) for a, t in zip(added, types, strict=False))).schema
     place = rest.index(next(c for c in rest if c.lower() == text.lower()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +96,9 @@ def encode(
             for block in text_blocks(batch.column(place)):
                 flat, bounds = encode_block(block, vocabulary)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
+                new = [lists] if decoded is None else [lists, decode_lists(lists, tokenizer.spec)]
                 part = batch.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, ids])
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
 
     plain = own.where(~unbroken).mapInArrow(encoded, schema)
     # Equal texts are encoded once; the digest stands for the text.
@@ -93,7 +106,7 @@ def encode(
     long = own.where(unbroken)
     by_text = _encode_in_parts(long.select(key.alias("_key"), F.col(text).alias("text")), tokenizer, stretch_chars)
     joined = long.withColumn("_key", key).join(by_text, "_key").select(*(F.col(f"`{c}`") for c in rest), F.col("_ids").alias(ids))
-    return plain.union(joined)
+    return plain.union(joined if decoded is None else decode(joined, tokenizer_path, ids, decoded))
 
 
 def _encode_in_parts(texts: DataFrame, tokenizer: pretokens.Runs, part_bytes: int) -> DataFrame:
@@ -224,21 +237,24 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", text: str
     schema = own.select("*", F.lit("").cast("string").alias(text)).schema
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_bytes(tokenizer.spec)
-        edges = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
-        data = np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:
             for low in range(0, batch.num_rows, 1024):
                 part = batch.slice(low, 1024)
-                column = part.column(place)
-                flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                lengths = np.array([0 if n is None else n for n in pa.compute.list_value_length(column).to_pylist()])
-                texts, at = [], 0
-                for n in lengths.tolist():
-                    where, _ = _ragged(edges, flat[at : at + n])
-                    texts.append(data[where].tobytes().decode("utf-8", "replace"))
-                    at += n
-                shown = pa.array([t if ok else None for t, ok in zip(texts, column.is_valid().to_pylist(), strict=True)], pa.string())
+                shown = decode_lists(part.column(place), tokenizer.spec)
                 yield pa.RecordBatch.from_arrays([*part.columns, shown], [*part.schema.names, text])
 
     return own.mapInArrow(decoded, schema)
+
+
+def decode_lists(column: pa.ListArray, spec: str) -> pa.StringArray:
+    """The text of each list of token ids; null for a null list."""
+    token = token_bytes(spec).__getitem__
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    texts, at = [], 0
+    for length in pc.list_value_length(column).to_pylist():
+        end = at + (length or 0)
+        runs = (flat[i : min(i + _DECODE_TOKENS, end)].tolist() for i in range(at, end, _DECODE_TOKENS))
+        data = b"".join(b"".join(map(token, run)) for run in runs)
+        texts.append(None if length is None else data.decode("utf-8", "replace"))
+        at = end
+    return pa.array(texts, pa.string())

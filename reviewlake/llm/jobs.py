@@ -37,7 +37,7 @@ def token_counts(spark: SparkSession, tables_dir: str, context: int = 512) -> Da
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of the ids and of the text."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    decoded = bpe.decode(bpe.encode(docs, vocabulary()), vocabulary())
+    decoded = bpe.encode(docs, vocabulary(), decoded="decoded")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

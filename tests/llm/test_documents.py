@@ -53,6 +53,15 @@ def test_encoding_and_decoding_equal_the_library(docs, tokenizer):
         assert row.decoded == (TEXTS[row.doc_id] or "")
 
 
+def test_texts_decoded_where_they_are_encoded_equal_decoding_later(docs):
+    path = jobs.vocabulary()
+    clashing = docs.withColumn("decoded", F.lit(1))
+    at_once = bpe.encode(clashing, path, decoded="decoded", stretch_chars=500)
+    later = bpe.decode(bpe.encode(clashing, path, stretch_chars=500), path)
+    assert at_once.dtypes == later.select(at_once.columns).dtypes
+    assert sorted(at_once.collect(), key=str) == sorted(later.select(at_once.columns).collect(), key=str)
+
+
 def test_joining_encodings_of_any_cut_is_exact(tokenizer):
     import json
 

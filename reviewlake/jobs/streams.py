@@ -1,4 +1,8 @@
-"""Streaming jobs, run until the available input is consumed."""
+"""Streaming jobs, run until the available input is consumed.
+
+``folder`` holds a job's progress and what it maintains; run again on the same
+folder, a job takes up only what arrived since.  Without it a job starts anew.
+"""
 
 from __future__ import annotations
 
@@ -14,19 +18,19 @@ from reviewlake.streaming import runs
 from reviewlake.streaming.sources import table_stream
 
 
-def stream_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_apply_changes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Current-state review table kept up to date from the streamed change feed,
     compacted into a table keyed by ``_id``."""
-    root = run_dir(spark, "stream_apply_changes")
+    root = folder or run_dir(spark, "stream_apply_changes")
     runs.start_document_log(table_stream(spark, tables_dir, "review_changes"), root).awaitTermination()
     state = runs.current_documents(spark, reviews(spark, tables_dir), root)
     replace_table(state.repartition("_id").sortWithinPartitions("_id"), f"{root}/state")
     return read_published(spark, f"{root}/state")
 
 
-def stream_game_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_game_stats(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Per-game review count and mean rating maintained as the change feed streams in."""
-    root = run_dir(spark, "stream_game_stats")
+    root = folder or run_dir(spark, "stream_game_stats")
     runs.start_game_stats(
         table_stream(spark, tables_dir, "review_changes"), reviews(spark, tables_dir), root
     ).awaitTermination()
@@ -40,24 +44,23 @@ WHERE asin IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall) GROUP BY a
 """
 
 
-def _streamed_events(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    root = run_dir(spark, job)
+def _streamed_events(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     runs.start_event_log(table_stream(spark, tables_dir, "review_changes"), root).awaitTermination()
     return runs.logged_events(spark, root)
 
 
-def hourly_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_change_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct change events per UTC hour of event time and operation type."""
-    return change_ops.change_counts(_streamed_events(spark, tables_dir, "hourly_change_counts"), "1 hour")
+    return change_ops.change_counts(_streamed_events(spark, tables_dir, folder or run_dir(spark, "hourly_change_counts")), "1 hour")
 
 
-def weekly_game_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_game_inserts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """New reviews per game per epoch-aligned week of event time."""
-    return change_ops.game_inserts(_streamed_events(spark, tables_dir, "weekly_game_inserts"), "7 days")
+    return change_ops.game_inserts(_streamed_events(spark, tables_dir, folder or run_dir(spark, "weekly_game_inserts")), "7 days")
 
 
-def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_export_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Typed reviews ingested from exported lines as they arrive."""
-    root = run_dir(spark, "stream_export_ingest")
+    root = folder or run_dir(spark, "stream_export_ingest")
     runs.start_export_ingest(table_stream(spark, tables_dir, "review_export_lines"), root).awaitTermination()
     return runs.ingested(spark, root, "reviews", PARSED_EXPORT.simpleString()[7:-1].replace(":", " "))

@@ -39,26 +39,15 @@ def game_aggregates(reviews: DataFrame) -> DataFrame:
     )
 
 
-def replicate(
-    df: DataFrame,
-    count: str,
-    chunk: int | None = None,
-    partitions: int | None = None,
-    max_count: int | None = None,
-) -> DataFrame:
+def replicate(df: DataFrame, count: str, chunk: int | None = None, partitions: int | None = None) -> DataFrame:
     """Expand each row into ``count`` identical rows (dropping ``count``).
 
     Counts are cut into chunks of at most ``chunk`` rows; the chunk rows are
     hash-partitioned over ``partitions`` tasks before each is expanded, so
-    one large count is expanded by many tasks at once.  When the caller has
-    checked that no count exceeds ``chunk`` (``max_count``), rows are
-    expanded where they are.
+    one large count is expanded by many tasks at once.
     """
     chunk = chunk or EXPANSION_CHUNK
     c = F.col(count)
-    if max_count is not None and max_count <= chunk:
-        copies = df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), c.cast("long"))))
-        return copies.drop("_copy", count)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     last_piece = F.floor((c - 1) / F.lit(chunk)).cast("long")
     pieces = df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
@@ -92,19 +81,9 @@ def _games_from_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_games(groups: DataFrame, partitions: int | None) -> tuple[DataFrame, int]:
-    """Per-game statistics with ids, and the largest (game, rating) group."""
-    sizes = groups.groupBy("asin").agg(F.max("n").alias("m")).agg(
-        F.count(F.lit(1)).alias("games"), F.max("m").alias("largest")
-    ).first()
-    games = dense_ids(_games_from_groups(groups), "asin", "game_id", partitions, known_count=sizes["games"])
-    return games, sizes["largest"]
-
-
 def game_dictionary(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per-game statistics plus ``game_id``, the 1-based code-point rank of the key."""
-    games, _ = _numbered_games(rating_groups(valid), partitions)
-    return games
+    return dense_ids(_games_from_groups(rating_groups(valid)), "asin", "game_id", partitions)
 
 
 def review_facts(valid: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -114,7 +93,7 @@ def review_facts(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     ``overall``; repeated rows are all kept.
     """
     groups = rating_groups(valid)
-    games, largest = _numbered_games(groups, partitions)
+    games = dense_ids(_games_from_groups(groups), "asin", "game_id", partitions)
     shaped = groups.select("asin", "overall", "n").join(games, "asin").select(
         "game_id",
         "avg_note",
@@ -123,7 +102,7 @@ def review_facts(valid: DataFrame, partitions: int | None = None) -> DataFrame:
         "oldest_note",
         "n",
     )
-    return replicate(shaped, "n", partitions=partitions, max_count=largest)
+    return replicate(shaped, "n", partitions=partitions)
 
 
 def best_reviews(valid: DataFrame, k: int = 15) -> DataFrame:
@@ -152,7 +131,7 @@ def best_reviews(valid: DataFrame, k: int = 15) -> DataFrame:
         "oldest_note",
         "take",
     )
-    return replicate(shaped, "take", partitions=1, max_count=k)
+    return replicate(shaped, "take", partitions=1)
 
 
 def game_window_stats(kept: DataFrame) -> DataFrame:

@@ -31,10 +31,6 @@ from reviewlake.session import shared_dir
 
 _PART = "_range_part"
 
-# Up to this many keys, numbering them in one task (one sort of short keys)
-# is cheaper than the distributed scheme; callers pass a checked key count.
-SINGLE_TASK_KEYS = 1_000_000
-
 
 def _range_partitioned(df: DataFrame, key: str, partitions: int | None) -> DataFrame:
     shared_dir(df.sparkSession)
@@ -49,13 +45,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def dense_ids(
-    keys: DataFrame,
-    key: str,
-    id_col: str,
-    partitions: int | None = None,
-    known_count: int | None = None,
-) -> DataFrame:
+def dense_ids(keys: DataFrame, key: str, id_col: str, partitions: int | None = None) -> DataFrame:
     """Number the rows of ``keys`` 1..N in ascending order of ``key``.
 
     ``keys`` must hold each key value once (for example the output of a
@@ -66,11 +56,7 @@ def dense_ids(
     After range partitioning and sorting within partitions,
     ``monotonically_increasing_id`` is (partition << 33) + position, so the
     position inside a partition needs no window and no further shuffle.
-    When the caller has counted the keys (``known_count``) and there are at
-    most :data:`SINGLE_TASK_KEYS`, they are numbered in one sorted task.
     """
-    if known_count is not None and known_count <= SINGLE_TASK_KEYS:
-        return keys.withColumn(id_col, F.row_number().over(Window.orderBy(F.col(key))).cast("long"))
     n = _partitions(keys, partitions)
     shared_dir(keys.sparkSession)
     ranged = (
@@ -96,17 +82,11 @@ def running_max_before(
     value: str,
     out: str,
     partitions: int | None = None,
-    known_count: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = the greatest ``value`` among rows whose ``order`` is smaller.
 
-    ``order`` must be unique.  The first row gets null.  With a checked row
-    count (``known_count``) of at most :data:`SINGLE_TASK_KEYS`, one ordered
-    window does it in a single task.
+    ``order`` must be unique.  The first row gets null.
     """
-    if known_count is not None and known_count <= SINGLE_TASK_KEYS:
-        earlier = Window.orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.max(value).over(earlier))
     ranged = _range_partitioned(df, order, partitions)
     within = Window.partitionBy(_PART).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_prior", F.max(value).over(within))

@@ -141,16 +141,8 @@ def published_run_diff(valid: DataFrame, c1: int, c2: int) -> DataFrame:
     )
     shared_dir(valid.sparkSession)
     per_game = per_game.checkpoint(eager=True)
-    counts = per_game.agg(
-        F.count(F.lit(1)).alias("after"), F.count_if(F.col("reviews_before") > 0).alias("before")
-    ).first()
-    ids_after = dense_ids(per_game, "asin", "id_after", known_count=counts["after"])
-    ids_before = dense_ids(
-        per_game.where(F.col("reviews_before") > 0).select("asin"),
-        "asin",
-        "id_before",
-        known_count=counts["before"],
-    )
+    ids_after = dense_ids(per_game, "asin", "id_after")
+    ids_before = dense_ids(per_game.where(F.col("reviews_before") > 0).select("asin"), "asin", "id_before")
     return ids_after.join(ids_before, "asin", "left").select(
         "asin",
         "id_before",

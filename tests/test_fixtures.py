@@ -223,11 +223,7 @@ def test_flagship_plan_shape(spark, sf001):
     assert "parquet" not in plan.lower()
 
 
-def test_review_facts_distributed_paths(edge, monkeypatch):
-    from reviewlake.operators import ranking
-
-    # Force numbering by range partitions and chunked expansion on tiny input.
-    monkeypatch.setattr(ranking, "SINGLE_TASK_KEYS", 0)
+def test_review_facts_expand_large_groups_in_chunks(edge, monkeypatch):
     monkeypatch.setattr(facts, "EXPANSION_CHUNK", 1)
     kept = filters.valid_reviews(filters.reviews_before(edge, RUN))
     assert _rows(facts.review_facts(kept, partitions=3)) == EXPECTED_FACTS

@@ -14,22 +14,37 @@ from reviewlake.llm import bpe, jaccard, jobs, mixing, pii, rules
 from reviewlake.sources import read_table, scratch
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but id and text in one, where none clashes with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in _others(docs))).alias("other"))
+
+
+def _others(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c not in ("doc_id", "text")]
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return packed.select("doc_id", "text", "other.*").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     trusted = rules.trusted_documents(docs, read_table(spark, tables_dir, "labels"))
-    return rules.apply_rules(docs, trusted).where("kept").select(docs.columns)
+    return _unpacked(rules.apply_rules(_packed(docs), trusted).where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies; of repeated rows one stays."""
     linked = jaccard.similarity_join(docs)
     copies = linked.where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    # The join has brought equal ids together, so this moves no row again.
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Exchange personal data for pseudonyms."""
-    replaced = pii.pseudonymise(docs, jobs.PSEUDONYM_KEY)
+    replaced = _unpacked(pii.pseudonymise(_packed(docs), jobs.PSEUDONYM_KEY), docs)
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -38,10 +53,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     labels = read_table(spark, tables_dir, "labels").select("doc_id").distinct()
     known = docs.select("doc_id", F.col("lang").alias("label")).join(labels, "doc_id")
     rates = mixing.mix_domains(docs, known, jobs.LANGUAGE_SHARES, least_rate=1.0)
-    again = rates.where("copies > 1").select("doc_id", "copies")
-    repeated = docs.join(again.hint("merge"), "doc_id", "left")
+    again = rates.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    repeated = docs.select("doc_id", F.struct("*").alias("row")).join(again.hint("merge"), "doc_id", "left")
     times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
-    return repeated.withColumn("_time", F.explode(times)).select(docs.columns)
+    return repeated.select("row", F.explode(times)).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

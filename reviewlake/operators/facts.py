@@ -29,16 +29,6 @@ TIME = "unixReviewTime"
 EXPANSION_CHUNK = 4096
 
 
-def game_aggregates(reviews: DataFrame) -> DataFrame:
-    """One row per game key: mean rating, newest and oldest time, review count."""
-    return reviews.groupBy("asin").agg(
-        F.avg("overall").alias("avg_note"),
-        F.max(TIME).alias("latest_note"),
-        F.min(TIME).alias("oldest_note"),
-        F.count(F.lit(1)).alias("review_count"),
-    )
-
-
 def replicate(df: DataFrame, count: str, chunk: int | None = None, partitions: int | None = None) -> DataFrame:
     """Expand each row into ``count`` identical rows (dropping ``count``).
 
@@ -92,7 +82,11 @@ def review_facts(valid: DataFrame, partitions: int | None = None) -> DataFrame:
     ``valid`` holds the kept reviews with non-null ``asin`` and a usable
     ``overall``; repeated rows are all kept.
     """
-    groups = rating_groups(valid)
+    return facts_of_groups(rating_groups(valid), partitions)
+
+
+def facts_of_groups(groups: DataFrame, partitions: int | None = None) -> DataFrame:
+    """:func:`review_facts` from the reviews' :func:`rating_groups`."""
     games = dense_ids(_games_from_groups(groups), "asin", "game_id", partitions)
     shaped = groups.select("asin", "overall", "n").join(games, "asin").select(
         "game_id",
@@ -115,7 +109,11 @@ def best_reviews(valid: DataFrame, k: int = 15) -> DataFrame:
     per-partition top-k merged on one task, and the last one is cut to fill
     exactly ``k`` rows.
     """
-    groups = rating_groups(valid)
+    return best_of_groups(rating_groups(valid), k)
+
+
+def best_of_groups(groups: DataFrame, k: int = 15) -> DataFrame:
+    """:func:`best_reviews` from the reviews' :func:`rating_groups`."""
     games = _games_from_groups(groups).drop("review_count")
     order = [F.desc("avg_note"), F.asc("asin"), F.desc("overall")]
     top = groups.select("asin", "overall", "n").join(games, "asin").orderBy(*order).limit(k)

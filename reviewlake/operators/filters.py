@@ -23,12 +23,6 @@ def reviews_before(df: DataFrame, cutoff: int, time_col: str = TIME) -> DataFram
     return df.where(F.col(time_col) < F.lit(int(cutoff)))
 
 
-def reviews_between(df: DataFrame, lower: int, upper: int, time_col: str = TIME) -> DataFrame:
-    """Reviews with ``lower <= time < upper``."""
-    t = F.col(time_col)
-    return df.where((t >= F.lit(int(lower))) & (t < F.lit(int(upper))))
-
-
 def reviews_for_game(df: DataFrame, asin: str) -> DataFrame:
     """One game's reviews by exact, case-sensitive key, at all times."""
     return df.where(F.col("asin") == F.lit(asin))
@@ -39,11 +33,6 @@ def valid_reviews(df: DataFrame) -> DataFrame:
     return df.where(is_valid_review())
 
 
-def invalid_kept(df: DataFrame) -> Column:
-    """Predicate for rows the load jobs reject."""
-    return ~is_valid_review()
-
-
 def drop_fields(df: DataFrame, fields: Iterable[str] = EXCLUDED_FIELDS) -> DataFrame:
     """Remove ``fields`` by exact, case-sensitive name and keep every other column.
 

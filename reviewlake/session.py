@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.exchange.reuse": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # An exported object may repeat a key; its last value counts, as in most JSON parsers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -68,8 +68,10 @@ def test_only_lines_with_one_json_object_become_reviews(spark):
         '{"asin":"B1"},{"asin":"B2"}',
         "　",
         ' {"asin":"B1"} ',
+        '{"asin":"B1","asin":"B3"}',
     ]
     lines = spark.createDataFrame([(i, "f", i, t) for i, t in enumerate(texts)], "line_id long, file_name string, line_no long, line string")
-    assert sorted((r.line_id, r.unixReviewTime) for r in parse_review_export(lines).collect()) == [(0, None), (1, None), (6, None)]
+    assert sorted((r.line_id, r.unixReviewTime) for r in parse_review_export(lines).collect()) == [(0, None), (1, None), (6, None), (7, None)]
+    assert parse_review_export(lines).where("line_id = 7").first().asin == "B3"
     bad = {r.line_id: r.reason for r in quarantine_export_lines(lines).collect()}
     assert bad == {2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "empty"}

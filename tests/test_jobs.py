@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.jobs import loads, streams
@@ -53,3 +54,17 @@ def test_inference_keeps_numbers_with_nan_numeric(spark, tmp_path):
     types = dict(found.dtypes)
     assert (types["asin"], types["overall"], types["vote"]) == ("string", "double", "bigint")
     assert found.where(F.isnan("overall")).count() == 1 and found.where("overall = 5").count() == 1
+
+
+def test_incremental_state_follows_games_not_reviews(spark, sf001, tmp_path):
+    from reviewlake.jobs.common import CUTOFF, reviews
+    from reviewlake.plans import incremental
+    from reviewlake.sources import read_published
+
+    source = reviews(spark, sf001)
+    incremental.full_run(source, CUTOFF, str(tmp_path))
+    state = read_published(spark, f"{tmp_path}/state/as_of={CUTOFF}")
+    before = state.where(f"latest < {CUTOFF}")
+    assert before.count() == before.select("asin", "overall").distinct().count()
+    with pytest.raises(ValueError):
+        incremental.incremental_run(source, CUTOFF, CUTOFF - 1, str(tmp_path))

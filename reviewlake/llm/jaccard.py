@@ -115,9 +115,9 @@ def similarity_join(
     ``recall`` is the chance of finding a link that only just reaches
     ``similarity``; closer pairs are found with a higher one, equal n-gram sets
     always.  Texts of fewer than ``n`` words are compared as a whole.  Null texts
-    and texts without words link to nothing.  Ids are expected to be unique:
-    rows that repeat an id count as one document if their texts have equal
-    n-grams.  Rows without an id are left out, and other columns are not looked at.
+    and texts without words link to nothing.  Ids are expected to be unique: a
+    repeated row is returned again and counts as one more copy of its text.
+    Rows without an id are left out, and other columns are not looked at.
     """
     bands, rows = band_shape(similarity, recall)
     own = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))

@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 from reviewlake.llm import labelled
 from reviewlake.llm.text import SEPARATORS, TextBlock, mix, ngram_hashes, per_text_sum, text_blocks, word_hashes
 
-BUCKETS = 1 << 16
+# The smoothing grows with the number of buckets: with more of them, small amounts of
+# trusted text could not tell any text apart.
+BUCKETS = 1 << 13
 # Texts whose mean ratio (in nats) is below this are unlike the trusted ones.
 LEAST_RATIO = -0.15
 SYMBOLS = "#*$%&|<>"
@@ -102,7 +104,8 @@ def apply_rules(docs: DataFrame, trusted: DataFrame, text: str = "text", least_r
     - kept: not base_failed, and log_ratio is at least ``least_ratio``.
 
     Columns of ``docs`` with these names are replaced.  A null or empty text has
-    no words and fails.  Without trusted texts the ratio is near 0 for all.
+    no words and fails.  Without trusted texts the ratio is near 0 for all, and with
+    fewer than about 7,000 words and word pairs in them none is below -0.15.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(
         log_ratios(bucket_counts(trusted, text), bucket_counts(docs, text)).astype(np.float32)

@@ -112,6 +112,16 @@ def test_base_rules_equal_plain_python(docs):
         assert isinstance(row.kept, bool) and not (row.kept and row.base_failed)
 
 
+def test_texts_unlike_few_trusted_ones_are_rejected(spark):
+    # Invented texts: the odd ones share no word with the trusted ones.
+    source = random.Random(5)
+    texts = [" ".join(source.choice(WORDS) + ("" if i % 10 else "x") for _ in range(100)) for i in range(250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = rules.apply_rules(docs, docs.where("doc_id % 10 > 0 AND doc_id < 200")).collect()
+    assert not any(r.base_failed for r in rows)
+    assert all(r.kept == (r.doc_id % 10 > 0) for r in rows)
+
+
 def test_shards_are_gapless_and_near_equal(docs):
     rows = sharding.shard_by_size(docs.where("doc_id <> 10").union(docs.where("doc_id = 3")), 4).collect()
     assert len(rows) == len(TEXTS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Most labelled documents that a model is fitted on.
 SAMPLE = 20_000
+ID_BUCKETS = 1 << 20
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -14,6 +15,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
 
 
+def among(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id", inside: bool = True) -> DataFrame:
+    """The documents whose id may be in ``ids``, or those whose id surely is not, without moving any.
+
+    A table of hashed ids, of bounded size, goes to every task however many ids there are.
+    """
+    known = F.col(doc_id).cast(docs.schema[doc_id].dataType)
+    bucket = F.pmod(F.xxhash64(known), F.lit(ID_BUCKETS)).alias("_bucket")
+    marked = docs.select("*", bucket)
+    return marked.join(F.broadcast(ids.select(bucket).distinct()), "_bucket", "left_semi" if inside else "left_anti").drop("_bucket")
+
+
 def sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE, doc_id: str = "doc_id") -> DataFrame:
     """The documents of at most ``limit`` rows of ``labels`` (doc_id, label), joined on the id.
 

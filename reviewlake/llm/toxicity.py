@@ -1,7 +1,8 @@
 """A toxicity classifier taught by many weak voters.
 
-1. Words and word beginnings that stand out in texts labelled toxic make up a
-   lexicon.  (Beginnings catch the forms of an inflected insult.)
+1. Words and word beginnings that stand out in texts labelled toxic, by more than
+   chance explains, make up a lexicon; a rare insult enters it as soon as enough
+   texts are labelled.  (Beginnings catch the forms of an inflected insult.)
 2. The lexicon is dealt to voters by kind and by chance, next to a voter with a
    fixed list of English insults.  Each votes on every document of the corpus.
 3. A label model explains how often each combination of votes occurs: a hidden
@@ -17,20 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.llm import labelled
+from reviewlake.llm import jaccard, labelled
 from reviewlake.llm.text import TextBlock, find_words, mix, prefix_hashes, text_blocks
+from reviewlake.sources import scratch
 
 # English insults known beforehand.
 INSULTS = ("clown disgusting dumb idiot imbecile loser moron pathetic scum stupid trash worthless").split()
 BEGINNINGS = (4, 5, 6)
-LEXICON = 4096
-# A lexicon entry is in so many labelled toxic texts, and in such a share of them, at least, and so
-# many times likelier there.  The share keeps out words that stand out by chance or by copies.
-LEAST_TEXTS = 4
-LEAST_SHARE = 0.02
+# So many lexicon entries, at most, are expected to be there by chance.
+CHANCE_ENTRIES = 0.1
+# A lexicon entry is so many times likelier in toxic texts.
 LEAST_LIFT = 50.0
 PARTS = 3
 
@@ -56,30 +56,56 @@ def _insults() -> np.ndarray:
 
 
 def build_lexicon(known: DataFrame) -> np.ndarray:
-    """Sorted features that stand out in the toxic texts of ``known`` (label, text)."""
+    """Sorted features that stand out in the toxic texts of ``known`` (id, label, text).
+
+    Near copies with the same label count once.  A feature is let in if its texts
+    are toxic more often than chance explains, given how many features there are
+    (by Chernoff's bound on the binomial tail), and much more often than others.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                toxic = batch.column(0).slice(block.first, block.rows).to_numpy(zero_copy_only=False) == 1
+            for block in text_blocks(batch.column(2)):
+                label, copied = (batch.column(i).slice(block.first, block.rows).to_numpy(zero_copy_only=False) for i in (0, 1))
                 doc, found = features(block)
-                keys, inverse = np.unique(found, return_inverse=True)
-                both = [np.bincount(inverse, toxic[doc] == side, len(keys)).astype(np.int64) for side in (True, False)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, both)], ["feature", "toxic", "clean"])
-
-    totals = known.agg(F.sum(F.col("label")), F.sum(1 - F.col("label"))).first()
-    if not totals[0] or not totals[1]:
+                _, first, inverse = np.unique(
+                    mix(found + mix(copied.view(np.uint64)[doc])), return_index=True, return_inverse=True
+                )
+                both = [np.bincount(inverse, (label == 1)[doc] == side, len(first)).astype(np.int64) for side in (True, False)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[first].view(np.int64)), pa.array(copied[doc[first]]), *map(pa.array, both)],
+                    ["feature", "copied", "toxic", "clean"],
+                )
+
+    linked = jaccard.similarity_join(known, "id").where("n_links > 0")
+    copies = linked.select("id", F.xxhash64("class_id").alias("copied")).dropDuplicates(["id"])
+    # A text without near copies has 0 here.
+    copies = scratch.written(copies, "copies")
+    perhaps = labelled.among(known, copies, "id").join(copies, "id", "left").select("label", F.coalesce("copied", F.lit(0)).alias("copied"), "text")
+    alone = labelled.among(known, copies, "id", inside=False).select("label", F.lit(0).cast("long").alias("copied"), "text")
+    marked = perhaps.union(alone)
+
+    def once(count: str) -> Column:
+        return F.sum(F.when(F.col("copied") == 0, F.col(count)).otherwise(F.least(count, F.lit(1)))).alias(count)
+
+    def totals(rows: DataFrame, *by: str) -> DataFrame:
+        summed = rows.groupBy(*by, "copied").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        return summed.groupBy(*by).agg(once("toxic"), once("clean"))
+
+    is_toxic = (F.col("label") == 1).cast("long")
+    texts = totals(marked.select("copied", is_toxic.alias("toxic"), (1 - is_toxic).alias("clean"))).first()
+    if not texts["toxic"] or not texts["clean"]:
         return np.sort(_insults())
-    lift = (F.col("toxic") / totals[0]) / ((F.col("clean") + 0.5) / totals[1])
-    chosen = (
-        known.mapInArrow(counted, "feature long, toxic long, clean long")
-        .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * totals[0])) & (lift >= LEAST_LIFT))
-        .orderBy(F.desc("toxic"), "feature")
-        .limit(LEXICON)
-        .toArrow()
-    )
+    rows = marked.mapInArrow(counted, "feature long, copied long, toxic long, clean long")
+    counts = scratch.written(totals(rows, "feature"), "features")
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = texts["toxic"] / (texts["toxic"] + texts["clean"])
+    surprise = toxic * F.ln(toxic / (toxic + clean) / share) + F.when(
+        clean > 0, clean * F.ln(clean / (toxic + clean) / (1 - share))
+    ).otherwise(0)
+    lift = (toxic / texts["toxic"]) / ((clean + 0.5) / texts["clean"])
+    least = float(np.log(max(counts.count(), 1) / CHANCE_ENTRIES))
+    chosen = counts.where((toxic > 0) & (lift >= LEAST_LIFT) & (surprise >= least)).select("feature").toArrow()
     return np.unique(np.concatenate([chosen["feature"].to_numpy().view(np.uint64), _insults()]))
 
 
@@ -122,27 +148,29 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, steps: int = 200) ->
     return posterior
 
 
-def fit_linear(doc: np.ndarray, entry: np.ndarray, target: np.ndarray, size: int, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression on which lexicon entries a text has, towards soft labels."""
+def fit_linear(
+    doc: np.ndarray, entry: np.ndarray, target: np.ndarray, times: np.ndarray, size: int, steps: int = 400
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on which lexicon entries a text has, towards soft labels; text ``i`` counts ``times[i]`` times."""
     weights, bias = np.zeros(size), 0.0
     fast, fast_bias = np.zeros(size), 0.0
-    seen = np.maximum(np.bincount(entry, minlength=size), 1)
+    seen = np.maximum(np.bincount(entry, times[doc], size), 1)
     for _ in range(steps):
         logit = np.bincount(doc, weights[entry], len(target)) + bias
-        error = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - target
+        error = times * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - target)
         fast = 0.9 * fast - 0.3 * (np.bincount(entry, error[doc], size) / seen + 1e-3 * weights)
-        fast_bias = 0.9 * fast_bias - 0.3 * error.mean()
+        fast_bias = 0.9 * fast_bias - 0.3 * error.sum() / times.sum()
         weights, bias = weights + fast, bias + fast_bias
     return weights, float(bias)
 
 
 def classify(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, doc_id: str = "doc_id", text: str = "text", limit: int = labelled.SAMPLE
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Score the toxicity of every whole text of ``docs``.
 
-    ``labels`` (doc_id, label: 1 toxic, 0 not) provides at most ``limit`` rows to
-    build the lexicon from; the voters are weighed on all documents.  Returns one
+    The lexicon is built from all of ``labels`` (doc_id, label: 1 toxic, 0 not);
+    the voters are weighed on all documents.  Returns one
     row per input row: the id column, score (0 to 1, higher: likelier toxic) and
     predicted (1 if score >= ``threshold``).  A null or empty text is scored as a
     text without insults.  Without labels only the known insults vote.  Other
@@ -150,8 +178,8 @@ def classify(
     """
     context = docs.sparkSession.sparkContext
     own = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    known = labelled.sample(own.withColumnRenamed("id", "doc_id"), labels.select("doc_id", "label"), limit)
-    known = known.select(F.col("label").cast("long"), "text")
+    given = labels.where("label IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("label").cast("long").alias("label"))
+    known = scratch.written(labelled.among(own, given, "id").join(given, "id"), "labelled")
     lexicon = build_lexicon(known)
     voter = voters(lexicon)
     shared = context.broadcast((lexicon, voter))
@@ -184,17 +212,21 @@ def classify(
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 doc, entry = entries(block)
+                entry = entry[np.lexsort((entry, doc))]
                 edges = np.searchsorted(doc, np.arange(block.rows + 1))
                 lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(entry, pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(cast_by(block)), lists], ["votes", "entries"])
 
-    lessons = known.select("text").mapInArrow(taught, "votes long, entries array<long>").toArrow()
-    column = lessons["entries"].combine_chunks()
-    size = np.array([len(x) for x in column.to_pylist()], np.int64)
-    doc = np.repeat(np.arange(len(size)), size)
-    target = posterior[np.searchsorted(cast, lessons["votes"].to_numpy())] if len(size) else np.zeros(0)
-    entry = np.array([e for x in column.to_pylist() for e in x], np.int64)
-    weights, bias = fit_linear(doc, entry, target, len(lexicon)) if len(size) else (np.full(len(lexicon), 4.0), -3.0)
+    # Most texts have no entry and are one lesson together.
+    lessons = known.select("text").mapInArrow(taught, "votes long, entries array<long>").groupBy("votes", "entries").count()
+    lessons = lessons.orderBy("votes", "entries").toArrow()
+    weights, bias = np.full(len(lexicon), 4.0), -3.0
+    if len(lessons):
+        column = lessons["entries"].combine_chunks()
+        doc = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
+        target = posterior[np.searchsorted(cast, lessons["votes"].to_numpy())]
+        times = lessons["count"].to_numpy().astype(float)
+        weights, bias = fit_linear(doc, column.flatten().to_numpy(), target, times, len(lexicon))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

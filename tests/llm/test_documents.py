@@ -151,6 +151,23 @@ def test_held_out_accuracy(spark, job, label, least):
     assert rows.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_rare_insults_are_learned_and_copies_count_once(spark):
+    # Invented texts with made-up insults, each in one of a hundred toxic texts, and a harmless word in copies of one.
+    source = random.Random(8)
+    insults = ["".join(source.choice("pqvwxz") for _ in range(8)) for _ in range(100)]
+    harmless = " ".join(source.choice(WORDS) for _ in range(100)) + " waterfall"
+
+    def text(*more: str) -> str:
+        return " ".join([*(source.choice(WORDS) for _ in range(20)), *more, source.choice(WORDS)])
+
+    known = [(text(i), 1) for i in insults * 8] + [(f"{harmless} {i}", 1) for i in range(30)] + [(text(), 0) for _ in range(3200)]
+    fresh = [(text(i), 1) for i in insults] + [(text("waterfall"), 0), (text(), 0)]
+    rows = [(i, *row) for i, row in enumerate(known + fresh)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = {r.doc_id: r.predicted for r in toxicity.classify(docs, docs.where(F.col("doc_id") < len(known))).collect()}
+    assert [found[i] for i, _, _ in rows[len(known) :]] == [label for _, label in fresh]
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, " ".join(RANDOM.choice(["aa", "ab"] if i % 4 else ["ba", "bb"]) for _ in range(50)), "ab"[i % 4 == 0]) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label string")

@@ -28,9 +28,17 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?!\.?\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)"
+ABROAD = r"(?<!\d)\+\d(?:[ .()/-]{0,3}\d){7,14}(?!\d)"
+# Ten digits in a row, then the usual groups of French, Spanish and German numbers.
+INLAND = (
+    r"(?<!\d)(?<!\d[.,])(?:\d{10}(?![.,]?\d)|(?:0[1-9](?:[ .-]\d{2}){4}"
+    r"|[6-9]\d{2}(?:[ -]\d{3}){2}|[6-9]\d{2}(?:[ .-]\d{2}){3}|[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2}"
+    r"|(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})(?: ?[/-] ?)?(?:[ -]?\d){6,9})(?!\d))"
+)
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # Numbers are tried only where one can begin, which is ten times as fast.
-ANY = rf"{MAIL}|{TOKEN}|(?=[0-9+(])(?:{'|'.join((ADDRESS, DATE, CARD, SOCIAL, PHONE))})"
+ANY = rf"{MAIL}|{TOKEN}|(?=[0-9+(])(?:{'|'.join((ADDRESS, DATE, CARD, SOCIAL, PHONE, ABROAD, INLAND))})"
 
 ROUNDS = 8
 # Dates from 1901 to 2096 have no exception among their leap years: 71,589 = 147 * 487 days.
@@ -65,6 +73,10 @@ def permute(value: Column, low: Column, high: Column, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda s: s["a"] * high + s["b"])
 
 
+def _date(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+
 def _power(digits: Column) -> Column:
     return F.pow(F.lit(10.0), digits).cast("long")
 
@@ -121,8 +133,14 @@ def _pseudonym(found: Column, digits: Column, key: str) -> Column:
 
     iso = found.rlike(r"^\d{4}-")
     parts = F.split(found, r"[./]")
-    written = F.when(iso, found).otherwise(F.concat_ws("-", parts[2], F.lpad(parts[1], 2, "0"), F.lpad(parts[0], 2, "0")))
-    day = F.datediff(F.to_date(F.try_to_timestamp(written, F.lit("yyyy-MM-dd"))), F.lit(FIRST_DAY).cast("date"))
+
+    def day_of(written: Column) -> Column:
+        return F.datediff(F.to_date(F.try_to_timestamp(written, F.lit("yyyy-MM-dd"))), F.lit(FIRST_DAY).cast("date"))
+
+    def ordered(month: int, day: int) -> Column:
+        return day_of(F.concat_ws("-", parts[2], F.lpad(parts[month], 2, "0"), F.lpad(parts[day], 2, "0")))
+
+    day = F.when(iso, day_of(found)).otherwise(ordered(1, 0))
     sign = F.regexp_extract(found, r"[./]", 0)
 
     def shown(on: Column) -> Column:
@@ -130,7 +148,21 @@ def _pseudonym(found: Column, digits: Column, key: str) -> Column:
         return F.when(iso, F.date_format(on, "yyyy-MM-dd")).otherwise(local)
 
     moved = permute(day, F.lit(DAY_HALVES[0]), F.lit(DAY_HALVES[1]), key + "date")
-    date = F.when(day.between(0, DAYS - 1), _bind(F.date_add(F.lit(FIRST_DAY).cast("date"), moved.cast("int")), shown))
+    date = F.when(day.between(0, DAYS - 1), _bind(_date(moved), shown))
+
+    # Month first, where day first is no date.  The pseudonym is no date day first either, so it
+    # is none of another date: the permutation goes on until it meets a day after the 12th.
+    def onward(at: Column, _: Column) -> Column:
+        return F.when(F.dayofmonth(_date(at)) > 12, at).otherwise(permute(at, F.lit(DAY_HALVES[0]), F.lit(DAY_HALVES[1]), key + "date"))
+
+    def month_first(at: Column) -> Column:
+        return F.concat(F.date_format(_date(at), "MM"), sign, F.date_format(_date(at), "dd"), sign, F.date_format(_date(at), "yyyy"))
+
+    def moved_on(start: Column) -> Column:
+        first = permute(start, F.lit(DAY_HALVES[0]), F.lit(DAY_HALVES[1]), key + "date")
+        return F.when(start.between(0, DAYS - 1), _bind(F.aggregate(F.sequence(F.lit(1), F.lit(60)), first, onward), month_first))
+
+    date = F.when(iso | day.isNotNull(), date).otherwise(_bind(ordered(0, 1), moved_on))
 
     def checked(payload: Column) -> Column:
         return _refill(found, F.concat(payload, F.pmod(-_luhn_sum(payload, 1), F.lit(10)).cast("string")))
@@ -138,13 +170,19 @@ def _pseudonym(found: Column, digits: Column, key: str) -> Column:
     payload = _permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key + "card")
     card = F.when(_luhn_sum(digits, 0) % 10 == 0, _bind(payload, checked))
 
-    # The country code of a phone number stays.
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    phone = _refill(found, F.concat(country, _permute_digits(F.right(digits, F.lit(10)), key + "phone")))
-
     def like(form: str) -> Column:
         return found.rlike(f"^(?:{form})$")
 
+    # The country code of a phone number stays, and so does the 0 before an area code.
+    start = (
+        F.when(like(PHONE), F.substr(digits, F.lit(1), F.length(digits) - 10))
+        .when(found.startswith("+"), F.regexp_extract(digits, COUNTRY, 0))
+        .otherwise(F.regexp_extract(digits, "^0?", 0))
+    )
+    phone = _bind(
+        start, lambda kept: _refill(found, F.concat(kept, _permute_digits(F.substr(digits, F.length(kept) + 1, F.length(digits)), key + "phone")))
+    )
+
     return F.coalesce(
         F.when(found.contains("@"), F.concat(F.lit("u"), F.substring(hexes, 1, 12), F.lit("@mail.example")))
         .when(like(TOKEN) & found.rlike("[a-fA-F]"), F.substr(hexes, F.lit(1), F.length(found)))
@@ -152,7 +190,7 @@ def _pseudonym(found: Column, digits: Column, key: str) -> Column:
         .when(like(DATE), date)
         .when(like(CARD), card)
         .when(like(SOCIAL), _refill(found, _permute_digits(digits, key + "social")))
-        .when(like(PHONE), phone),
+        .when(like(f"{PHONE}|{ABROAD}|{INLAND}"), phone),
         found,
     )
 
@@ -165,7 +203,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", replaced: str =
     on: the same key links documents across runs.  Replaced are mail addresses,
     hexadecimal access tokens of 32 characters and more, IPv4 addresses, dates from
     1901 to 2096, card numbers with a right check digit, social security
-    numbers and phone numbers of ten digits with an optional country code.
+    numbers and phone numbers: of ten digits with an optional country code, of 8 to
+    15 digits after a +, and in the usual groups of French, Spanish and German ones.
+    Dates with slashes or dots are read day first, or month first where that is no date.
     Numbers of such a form that do not validate stay.  A null text stays null,
     with 0 replaced.
     """

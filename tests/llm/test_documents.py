@@ -197,6 +197,24 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert days.distinct().count() == 71_589
 
 
+def test_usual_forms_of_phone_numbers_and_dates_are_replaced(spark):
+    # Invented numbers and dates.
+    forms = [
+        "+15551234567", "5551234567", "555-1234567", "+49 30 12345678", "+49 (0)30 1234567", "+33 1 23 45 67 89", "+34 612 345 678",
+        "030 12345678", "0171/1234567", "(089) 123 45 67", "01 23 45 67 89", "01.23.45.67.89", "612 345 678", "612 34 56 78", "91 234 56 78",
+        "12/31/1999", "31/12/1999",
+    ]
+    others = ["13/32/1999", "0.1234567890", "12345678901", "1 000 000", "+5", "2024"]
+    docs = spark.createDataFrame([(i, f"call {t}, or") for i, t in enumerate(forms + others)], "doc_id long, text string")
+    found = {r.doc_id: r for r in pii.pseudonymise(docs, "key").collect()}
+    for i, form in enumerate(forms + others):
+        text = found[i].text.removeprefix("call ").removesuffix(", or")
+        assert (form, found[i].n_replaced, text != form) == (form, int(i < len(forms)), i < len(forms))
+        assert [c for c in text if not c.isdigit()] == [c for c in form if not c.isdigit()] and len(text) == len(form)
+    month, day, _ = found[forms.index("12/31/1999")].text.removeprefix("call ").split("/")
+    assert int(month) <= 12 < int(day)
+
+
 def test_neighbours_reach_recall_and_ignore_unusable_vectors(spark):
     import numpy as np
 

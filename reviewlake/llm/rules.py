@@ -146,7 +146,7 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int = labelled.SAMPLE) -> DataFrame:
-    """The documents of at most ``limit`` ids that ``labels`` marks as of good quality."""
-    good = labels.where("quality = 1").select("doc_id", F.col("quality").alias("label"))
-    return labelled.sample(docs, good, limit)
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents that ``labels`` marks as of good quality."""
+    good = labels.where("quality = 1").select("doc_id")
+    return labelled.among(docs, good).join(good, "doc_id", "left_semi")

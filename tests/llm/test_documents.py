@@ -122,6 +122,12 @@ def test_texts_unlike_few_trusted_ones_are_rejected(spark):
     assert all(r.kept == (r.doc_id % 10 > 0) for r in rows)
 
 
+def test_all_trusted_documents_are_taken(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") < 25_000).cast("int").alias("quality"))
+    assert rules.trusted_documents(docs, labels.union(labels)).count() == 25_000
+
+
 def test_shards_are_gapless_and_near_equal(docs):
     rows = sharding.shard_by_size(docs.where("doc_id <> 10").union(docs.where("doc_id = 3")), 4).collect()
     assert len(rows) == len(TEXTS)

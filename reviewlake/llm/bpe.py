@@ -41,7 +41,7 @@ STRETCH_CHARS = 1 << 15
 _DECODE_TOKENS = 1 << 16
 
 
-def _ragged(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ragged(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the items of the chosen lists, one after another, and the new offsets."""
     lengths = np.diff(offsets)[chosen]
     edges = np.concatenate(([0], np.cumsum(lengths)))
@@ -57,7 +57,7 @@ def encode_block(block: TextBlock, vocabulary: pretokens.Vocabulary) -> tuple[np
     encoded = vocabulary.encode_pretokens(words)
     edges = np.concatenate(([0], np.cumsum([len(e) for e in encoded])))
     flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(edges[-1]))
-    at, starts = _ragged(edges, inverse)
+    at, starts = ragged(edges, inverse)
     return flat[at], starts[bounds]
 
 

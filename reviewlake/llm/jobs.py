@@ -11,10 +11,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm import bpe, jaccard, labelled, mixing, neighbours, pii, quality, rules, sharding, tokens, toxicity
+from reviewlake.llm import (
+    bpe,
+    jaccard,
+    labelled,
+    mixing,
+    neighbours,
+    pieces,
+    pii,
+    quality,
+    rules,
+    sharding,
+    tokens,
+    toxicity,
+    whitening,
+)
 from reviewlake.sources import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 # Stands in for the secret of a deployment.
 PSEUDONYM_KEY = "demonstration"
 
@@ -23,9 +38,9 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """Path of the tokenizer file in ``folder`` (default: environment variable TOKENIZER_DIR)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """Path of a tokenizer file in ``folder`` (default: environment variable TOKENIZER_DIR)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, tables_dir: str, context: int = 512) -> DataFrame:
@@ -37,8 +52,17 @@ def token_counts(spark: SparkSession, tables_dir: str, context: int = 512) -> Da
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests of the ids and of the text."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    decoded = bpe.encode(docs, vocabulary(), decoded="decoded")
-    return decoded.select(
+    return _digests(bpe.encode(docs, vocabulary(), decoded="decoded"))
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, as digests of the ids and of the text."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return _digests(pieces.encode(docs, vocabulary(name=PIECE_MODEL), decoded="decoded"))
+
+
+def _digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
@@ -105,3 +129,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = PSEUDONYM_KEY) -> DataFrame:
     """Every document with its personal data replaced."""
     return pii.pseudonymise(documents(spark, tables_dir).select("doc_id", "text"), key)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in its first 16 uncorrelated coordinates."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))

@@ -147,6 +147,5 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents that ``labels`` marks as of good quality."""
-    good = labels.where("quality = 1").select("doc_id")
-    return labelled.among(docs, good).join(good, "doc_id", "left_semi")
+    """(doc_id, text) of all documents that ``labels`` marks as of good quality."""
+    return labelled.members(docs, labels.where("quality = 1"))

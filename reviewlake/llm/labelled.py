@@ -37,7 +37,8 @@ def members(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id", text: str =
     )
     marks = scratch.written(marks.where("members IS NOT NULL"), "id-marks")
     marked = own.select("*", place, bit.alias("bit")).join(F.broadcast(marks), "place").where("members & bit <> 0")
-    alone, mixed = marked.where("others & bit = 0"), marked.where("others & bit <> 0").join(known, "id", "left_semi")
+    # An inner join: the optimizer would move a semi join ahead of the marks, and all texts with it.
+    alone, mixed = marked.where("others & bit = 0"), marked.where("others & bit <> 0").join(known, "id")
     return alone.select("id", "text").union(mixed.select("id", "text")).withColumnRenamed("id", "doc_id")
 
 

@@ -31,6 +31,11 @@ def game_coreview_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.game_coreview_rank(reviews(spark, tables_dir))
 
 
+def adjusted_game_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game ratings that allow for generous and harsh reviewers."""
+    return graph.adjusted_game_ratings(reviews(spark, tables_dir))
+
+
 def approx_distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct games and reviewers."""
     return sketches.approx_distinct_games(reviews(spark, tables_dir))

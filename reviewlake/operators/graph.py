@@ -1,20 +1,20 @@
 """Graph analytics over the reviewer-game bipartite graph.
 
 The graph is kept as its edge list, one row per distinct (reviewer, game)
-link.  Iterative algorithms keep one row per node, join it with the edges,
-aggregate, and write the node table of every round to a folder under the
-session's shared folder, reading it back for the next round, so neither the
-plan nor recovery after a lost executor ever replays the iteration history.
+link.  Iterative algorithms write the node table of every round to the session's
+shared folder and read it back for the next one, so neither the plan nor recovery
+after a lost executor ever replays the iteration history.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.operators.components import connected_components
-from reviewlake.session import run_dir
+from reviewlake.operators.filters import valid_reviews
+from reviewlake.operators.solver import Links, conjugate_gradient
+from reviewlake.sources import scratch
 
 
 def review_edges(reviews: DataFrame) -> DataFrame:
@@ -56,26 +56,6 @@ def co_reviewed_games(reviews: DataFrame, min_shared: int = 2, block: int = 1024
     )
 
 
-class _RoundTables:
-    """Per-round node tables written to a fresh folder under the shared folder.
-
-    Reading a round back as a new Parquet relation gives the next round a
-    plan with no history at all; a checkpointed relation still carries its
-    origin, which made planning time grow with every round.
-    """
-
-    def __init__(self, spark, job: str):
-        self.spark = spark
-        self.root = run_dir(spark, job)
-        self.count = 0
-
-    def save(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.root}/round={self.count:05d}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
-
-
 def reviewer_game_components(reviews: DataFrame) -> DataFrame:
     """Connected components of the reviewer-game graph, labelled by their
     smallest game key."""
@@ -89,65 +69,68 @@ def reviewer_game_components(reviews: DataFrame) -> DataFrame:
     return games.join(sizes, "component").select("asin", "component", "component_games")
 
 
-def game_coreview_rank(
-    reviews: DataFrame,
-    damping: float = 0.85,
-    relative_error: float = 1e-7,
-) -> DataFrame:
+def game_coreview_rank(reviews: DataFrame, damping: float = 0.85, relative_error: float = 1e-7) -> DataFrame:
     """Random-surfer rank of games on the co-review graph weighted by shared reviewers.
 
     With w(a, b) the number of reviewers of both a and b, the link from b to
     a has weight w(b, a) / W(b), W(b) = sum over c of w(b, c); games with
-    W = 0 spread their rank evenly.  The pair weights are never built:
-    sum over b of x(b) w(b, a) = sum over a's reviewers r of (S_r - x(a)),
-    where S_r is the sum of x over r's games, so each round is two
-    aggregations over the edge list and W(b) = sum over b's reviewers of
-    (their game count - 1).
-
-    Rounds go on until no game's rank changes by more than a share of
-    ``relative_error`` * (1 - damping) in one, however many that takes; later
-    rounds only shrink the changes, so the rest stays within ``relative_error``.
-    That share does not depend on the number of games.  The node table is
-    checkpointed each round, which keeps the plan one round deep.
+    W = 0 spread their rank evenly.
+
+    Every game gets the same share from random jumps and from games without links,
+    so the ranks are found up to that share and then scaled to sum to 1.  Divided by
+    W they solve a symmetric system, W x - damping * (w x) = 1, in a few rounds of
+    conjugate gradients.  No rank is off by more than a share of ``relative_error``.
     """
-    edges = review_edges(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    edges = scratch.written(review_edges(reviews), "review-edges")
     degree = edges.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("k"))
-    weights = (
-        edges.join(degree, "reviewerID")
-        .groupBy("asin")
-        .agg(F.sum(F.col("k") - 1).alias("W"), F.count(F.lit(1)).alias("readers"))
+    weights = edges.join(degree, "reviewerID").groupBy("asin").agg(F.sum(F.col("k") - 1).alias("W"), F.count(F.lit(1)).alias("readers"))
+    games = scratch.written(weights, "co-review-weights")
+    # Going to a game's reviewers and back also returns to the game itself, once per reviewer.
+    linked = games.where("W > 0").select(
+        F.col("asin").alias("a"), (F.col("W") + damping * F.col("readers")).alias("diagonal"), F.lit(1.0).alias("right")
+    )
+    links = Links(edges.select(F.col("asin").alias("a"), F.col("reviewerID").alias("b"), F.lit(damping**0.5).alias("weight")))
+    solved = conjugate_gradient(links, linked, relative_error)
+    links.release()
+    shares = games.join(solved.withColumnRenamed("a", "asin"), "asin", "left").select(
+        "asin", F.when(F.col("W") > 0, F.col("W") * F.col("x")).otherwise(1.0).alias("share")
+    )
+    total = shares.agg(F.sum("share")).first()[0] or 1.0
+    return shares.select("asin", (F.col("share") / total).alias("rank"))
+
+
+def adjusted_game_ratings(reviews: DataFrame, pull: float = 5.0, largest_error: float = 1e-7) -> DataFrame:
+    """Each game's mean rating, and one that allows for how generous its reviewers are elsewhere.
+
+    A rating is modelled as the mean of all plus a value of the game plus a value of
+    the reviewer.  The values make the sum of squared errors least, with ``pull``
+    times the sum of their own squares added, which keeps games and reviewers with
+    few reviews near the mean.  A reviewer's value is a plain average once the
+    games' are known, so only these are solved for, to within ``largest_error``.
+
+    ``reviews`` needs _id, asin, reviewerID and overall.  Rows with the same _id count
+    once; those without a game, reviewer or rating are left out.
+    """
+    known = valid_reviews(reviews).where(F.col("reviewerID").isNotNull())
+    once = known.select("_id", F.col("asin").alias("a"), F.col("reviewerID").alias("b"), "overall").dropDuplicates(["_id"])
+    number = [F.sum("n").alias("n"), F.sum("s").alias("s")]
+    pairs = scratch.written(once.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s")), "rated-pairs")
+    games = scratch.written(pairs.groupBy("a").agg(*number), "rated-games")
+    people = scratch.written(pairs.groupBy("b").agg(*number), "raters")
+    every = games.agg(*number).first()
+    mean = every["s"] / every["n"] if every["n"] else 0.0
+
+    above = F.col("s") - mean * F.col("n")
+    spread = F.sqrt(F.col("n") + pull)
+    scales = people.select("b", spread.alias("spread"), (above / spread).alias("value"))
+    links = Links(pairs.join(scales, "b").select("a", "b", (F.col("n") / F.col("spread")).alias("weight")))
+    explained = links.sums(scales.select("b", "value"), "b")
+    system = games.join(explained, "a", "left").select(
+        "a", (F.col("n") + pull).alias("diagonal"), (above - F.coalesce("total", F.lit(0.0))).alias("right")
+    )
+    values = conjugate_gradient(links, system, largest_error * pull)
+    links.release()
+    return games.join(values, "a").select(
+        F.col("a").alias("asin"), F.col("n").alias("reviews"), (F.col("s") / F.col("n")).alias("avg_rating"),
+        (F.col("x") + mean).alias("adjusted_rating"),
     )
-    n = weights.count()
-    if n == 0:
-        edges.unpersist()
-        return weights.select("asin", F.lit(0.0).alias("rank"))
-    tolerance = relative_error * (1.0 - damping)
-    rounds = _RoundTables(reviews.sparkSession, "game_coreview_rank")
-    nodes = rounds.save(weights.withColumn("rank", F.lit(1.0 / n)))
-    base = (1.0 - damping) / n
-    # Rank held by games without co-review links, spread evenly next round.
-    dangling = F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(0.0))
-    spread = nodes.agg(dangling).first()[0] / n
-    while True:
-        x = nodes.select("asin", F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0).alias("x"))
-        per_reviewer = edges.join(x, "asin").groupBy("reviewerID").agg(F.sum("x").alias("S"))
-        incoming = edges.join(per_reviewer, "reviewerID").groupBy("asin").agg(F.sum("S").alias("in_sum"))
-        flow = F.coalesce(F.col("in_sum"), F.lit(0.0)) - F.col("x") * F.col("readers")
-        updated = rounds.save(
-            nodes.join(x, "asin")
-            .join(incoming, "asin", "left")
-            .select(
-                "asin",
-                "W",
-                "readers",
-                (F.lit(base) + F.lit(damping) * (flow + F.lit(spread))).alias("rank"),
-                F.col("rank").alias("previous"),
-            )
-        )
-        stats = updated.agg(F.max(F.abs(F.col("rank") / F.col("previous") - 1)), dangling).first()
-        nodes = updated.drop("previous")
-        spread = stats[1] / n
-        if stats[0] < tolerance:
-            break
-    edges.unpersist()
-    return nodes.select("asin", "rank")

@@ -8,7 +8,7 @@ from reviewlake.jobs.common import changes, reviews
 from reviewlake.operators import changes as ops
 from reviewlake.operators import facts, filters
 from reviewlake.session import run_dir
-from reviewlake.sources import read_published, replace_table
+from reviewlake.sources import read_published, read_table, replace_table
 
 
 def apply_review_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +40,37 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY src DESC, ct D
 SELECT _id, {_DOC} FROM ranked WHERE rn = 1 AND NOT deleted
 """
 
+
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every review with the time it was valid, written as a table."""
+    history = ops.review_history(reviews(spark, tables_dir), changes(spark, tables_dir))
+    root = run_dir(spark, "review_history")
+    replace_table(history, root)
+    return read_published(spark, root)
+
+
+REVIEW_HISTORY_SQL = f"""
+{_VERSIONS_SQL},
+spans AS (SELECT *, count(*) FILTER (WHERE NOT deleted) OVER (PARTITION BY _id ORDER BY src, ct, cid ROWS UNBOUNDED PRECEDING) AS version,
+                 lead(ct) OVER (PARTITION BY _id ORDER BY src, ct, cid) AS valid_to FROM v)
+SELECT _id, version, ct AS valid_from, valid_to, {_DOC} FROM spans WHERE NOT deleted
+"""
+
+
+def collection_state_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and game, the count and mean of the ratings that the collection held at the run's instant."""
+    runs = read_table(spark, tables_dir, "later_runs")
+    return ops.collection_state_per_run(review_history(spark, tables_dir), runs)
+
+
+COLLECTION_STATE_PER_RUN_SQL = f"""
+WITH h AS ({REVIEW_HISTORY_SQL})
+SELECT run_id, asin, count(*) AS reviews, avg(overall) AS avg_rating
+FROM later_runs JOIN h ON (valid_from IS NULL OR valid_from <= logical_date) AND (valid_to IS NULL OR valid_to > logical_date)
+WHERE asin IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)
+GROUP BY run_id, asin
+"""
+
 # 2019-02-01T00:00:00Z, after the whole change feed.
 CURRENT_CUTOFF = 1548979200
 

@@ -411,3 +411,20 @@ SELECT asin AS game_id, avg(overall) OVER w AS avg_note, overall AS user_note,
        max(unixReviewTime) OVER w AS latest_note, min(unixReviewTime) OVER w AS oldest_note
 FROM game_reviews WHERE unixReviewTime < {CUTOFF} AND {VALID_SQL} WINDOW w AS (PARTITION BY asin)
 """
+
+
+def game_review_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game, the seven days that drew the most reviews, and how those rated it against all others."""
+    return reports.game_review_surges(reviews(spark, tables_dir))
+
+
+GAME_REVIEW_SURGES_SQL = f"""
+WITH r AS (SELECT DISTINCT _id, asin, overall, unixReviewTime FROM game_reviews WHERE {VALID_SQL} AND unixReviewTime IS NOT NULL),
+spans AS (SELECT asin, unixReviewTime AS t, count(*) OVER span AS n, sum(overall) OVER span AS s FROM r
+          WINDOW span AS (PARTITION BY asin ORDER BY unixReviewTime RANGE BETWEEN CURRENT ROW AND 604799 FOLLOWING)),
+fullest AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY n DESC, t) AS place FROM spans),
+games AS (SELECT asin, count(*) AS reviews, sum(overall) AS stars FROM r GROUP BY asin)
+SELECT asin, reviews, t AS surge_start, n AS surge_reviews, s / n AS surge_avg,
+       CASE WHEN reviews > n THEN (stars - s) / (reviews - n) END AS other_avg
+FROM fullest JOIN games USING (asin) WHERE place = 1
+"""

@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.operators.ranking import previous_row
+from reviewlake.functions import is_valid_review
+from reviewlake.operators.ranking import dense_ids, instants_passed, previous_row, running_sums
 from reviewlake.schemas import DOCUMENT_FIELDS
+from reviewlake.sources import scratch
 
 
 def base_documents(reviews: DataFrame) -> DataFrame:
@@ -143,6 +145,75 @@ def deleted_reviews_per_game(reviews: DataFrame, changes: DataFrame) -> DataFram
     )
 
 
+def review_history(reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every document with the time it was valid.
+
+    Columns: ``_id``, ``version`` (from 1, going on after a delete), ``valid_from``
+    (null for the exported version), ``valid_to`` (null while it is valid) and the
+    document's fields.  The order of events decides, not that of their arrival, and
+    redelivered events and repeated rows count once.
+
+    Only the events' keys and times are put in order, with a document of very many
+    events spread over many tasks; the documents themselves move once.
+    """
+    events = effective_events(changes)
+    at = F.struct("clusterTime", "change_id").alias("at")
+    slim = events.select(F.col("documentKey").alias("_id"), at, (F.col("operationType") != "delete").cast("long").alias("opens"))
+    numbered = running_sums(slim, "_id", "at", {"opened": "opens"})
+    ended = previous_row(numbered, "_id", "at", F.col("at.clusterTime"), "valid_to", after=True)
+    touched = slim.groupBy("_id").agg(F.min("at").getField("clusterTime").alias("first_event"))
+
+    exported = base_documents(reviews).join(touched, "_id", "left").select(
+        "_id", F.lit(1).cast("long").alias("version"), F.lit(None).cast("timestamp").alias("valid_from"),
+        F.col("first_event").alias("valid_to"), *DOCUMENT_FIELDS,
+    )
+    stored = reviews.select("_id").join(touched.select("_id"), "_id", "left_semi").distinct().withColumn("stored", F.lit(1))
+    spans = ended.where("opens = 1").join(stored, "_id", "left").select(
+        F.col("at.change_id").alias("change_id"), (F.col("opened") + 1 + F.coalesce("stored", F.lit(0))).alias("version"), "valid_to"
+    )
+    changed = events.join(spans, "change_id").select(
+        F.col("documentKey").alias("_id"), "version", F.col("clusterTime").alias("valid_from"), "valid_to",
+        *(F.col(f"fullDocument.{f}").alias(f) for f in DOCUMENT_FIELDS),
+    )
+    return exported.union(changed)
+
+
+def collection_state_per_run(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and game: how many usable ratings the collection held at the run's instant, and their mean.
+
+    ``history`` is that of :func:`review_history`, ``runs`` has run_id and
+    logical_date.  A version counts from ``valid_from`` on and no longer at ``valid_to``.
+
+    No review is copied once per run.  Each version adds to its game at one instant
+    and takes away at another; summed per game and instant, running totals give the
+    state at each instant where the game changed, and only these totals are repeated
+    for the runs up to the next change.
+    """
+    rated = history.where(is_valid_review())
+    entered = rated.select("asin", "overall", F.col("valid_from").alias("time"), F.lit(1).alias("sign"))
+    left = rated.where("valid_to IS NOT NULL").select("asin", "overall", F.col("valid_to").alias("time"), F.lit(-1).alias("sign"))
+    moved = entered.union(left).groupBy("asin", "time").agg(
+        F.sum("sign").cast("long").alias("n"), F.sum(F.col("sign") * F.col("overall")).alias("s")
+    )
+    moved = scratch.written(moved, "rating-moves")
+    instants = runs.select(F.col("logical_date").alias("time")).distinct()
+    numbered = scratch.written(dense_ids(instants, "time", "k"), "run-instants")
+    # The first instant that sees a change; what was always there is seen by the first of all.
+    seen = instants_passed(moved, numbered, inclusive=False)
+    steps = moved.join(seen, "time", "left").groupBy("asin", (F.coalesce("passed", F.lit(0)) + 1).alias("k")).agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s")
+    )
+    totals = running_sums(steps, "asin", "k", {"n_before": "n", "s_before": "s"})
+    ranges = previous_row(totals, "asin", "k", F.col("k"), "next", after=True)
+    last = numbered.count()
+    held = ranges.select("asin", "k", "next", (F.col("n") + F.col("n_before")).alias("reviews"), (F.col("s") + F.col("s_before")).alias("s"))
+    held = held.where((F.col("reviews") > 0) & (F.col("k") <= last))
+    named = runs.select("run_id", F.col("logical_date").alias("time")).join(numbered, "time").select("run_id", "k")
+    return held.withColumn("last", F.least(F.coalesce(F.col("next") - 1, F.lit(last)), F.lit(last))).select(
+        "asin", "reviews", (F.col("s") / F.col("reviews")).alias("avg_rating"), F.explode(F.sequence("k", "last")).alias("k")
+    ).join(named, "k").select("run_id", "asin", "reviews", "avg_rating")
+
+
 def late_change_events(changes: DataFrame, min_lateness_us: int = 86_400_000_000) -> DataFrame:
     """Events whose time is more than ``min_lateness_us`` behind the newest event
     that arrived before them (arrival order is ``change_id``).

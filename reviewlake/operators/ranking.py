@@ -107,9 +107,10 @@ def previous_row(
     value: Column,
     out: str,
     partitions: int | None = None,
+    after: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row with the same ``key`` in ``order``
-    (null for a key's first row).
+    (null for a key's first row), or with ``after`` of the following row.
 
     A window partitioned by ``key`` would put all rows of a key in one task.
     Here rows are range-partitioned on (key, order), so a key holding a third
@@ -121,14 +122,15 @@ def previous_row(
     """
     keyed = df.withColumn("_value", value)
     ranged = _range_partitioned_on(keyed, [key, order], partitions)
-    within = Window.partitionBy(_PART, key).orderBy(order)
+    direction, outermost = (F.desc, F.min_by) if after else (F.asc, F.max_by)
+    within = Window.partitionBy(_PART, key).orderBy(direction(order))
     local = ranged.withColumn(out, F.lag("_value").over(within)).withColumn(
         "_first", F.row_number().over(within) == 1
     )
     last = ranged.groupBy(_PART).agg(
-        F.max_by(F.struct(F.col(key).alias("k"), F.col("_value").alias("v")), F.struct(key, order)).alias("_last")
+        outermost(F.struct(F.col(key).alias("k"), F.col("_value").alias("v")), F.struct(key, order)).alias("_last")
     )
-    carry = last.select(_PART, F.lag("_last").over(Window.orderBy(_PART)).alias("_carry"))
+    carry = last.select(_PART, F.lag("_last").over(Window.orderBy(direction(_PART))).alias("_carry"))
     continued = F.col("_first") & (F.col("_carry.k") == F.col(key))
     return (
         local.join(F.broadcast(carry), _PART, "left")
@@ -137,6 +139,48 @@ def previous_row(
     )
 
 
+def running_sums(df: DataFrame, key: str, order: str, sums: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Add for each ``{out: value}`` the sum of ``value`` over the earlier rows with the same ``key`` in ``order``.
+
+    A key's rows may reach over any number of range partitions: each partition sums
+    its own, and a key that goes on takes its earlier partitions' totals along.  At
+    most two keys per partition do, so that table is small.  (key, order) must be
+    unique; a key's first row gets 0.
+    """
+    ranged = _range_partitioned_on(df, [key, order], partitions)
+    within = Window.partitionBy(_PART, key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(_PART, key).agg(*(F.sum(v).alias(f"_total_{o}") for o, v in sums.items()))
+    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(_PART, key, *(F.sum(f"_total_{o}").over(earlier).alias(f"_carry_{o}") for o in sums), F.lag(_PART).over(Window.partitionBy(key).orderBy(_PART)).alias("_before"))
+    carried = carried.where("_before IS NOT NULL").drop("_before")
+
+    def zero(column):
+        return F.coalesce(column, F.lit(0))
+
+    local = ranged.select("*", *(F.sum(v).over(within).alias(o) for o, v in sums.items()))
+    joined = local.join(F.broadcast(carried), [_PART, key], "left")
+    return joined.select(
+        *(c for c in df.columns), *((zero(F.col(o)) + zero(F.col(f"_carry_{o}"))).alias(o) for o in sums)
+    )
+
+
+def instants_passed(times: DataFrame, instants: DataFrame, inclusive: bool) -> DataFrame:
+    """(time, passed) for each distinct ``time`` of ``times``: how many distinct ``time`` of ``instants`` lie before it.
+
+    With ``inclusive`` an equal instant counts too.  Neither side is sent to all tasks
+    and there is no limit on the number of instants: both are put in one order,
+    and a running sum counts the instants.
+    """
+    def placed(df: DataFrame, instant: int, place: int) -> DataFrame:
+        marked = df.select("time").where("time IS NOT NULL").distinct()
+        at = F.struct("time", F.lit(place).alias("place")).alias("at")
+        return marked.select(F.lit(0).alias("all"), at, F.lit(instant).cast("long").alias("instant"))
+
+    line = placed(times, 0, 1).union(placed(instants, 1, 0 if inclusive else 2))
+    counted = running_sums(line, "all", "at", {"passed": "instant"}).where("instant = 0")
+    return counted.select("at.time", "passed")
+
+
 def _range_partitioned_on(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
     shared_dir(df.sparkSession)
     n = _partitions(df, partitions)

@@ -20,7 +20,8 @@ from reviewlake.functions import (
     vote_count,
 )
 from reviewlake.operators.facts import game_dictionary
-from reviewlake.operators.ranking import previous_row
+from reviewlake.operators.filters import valid_reviews
+from reviewlake.operators.ranking import previous_row, running_sums
 
 TIME = "unixReviewTime"
 
@@ -299,3 +300,42 @@ def game_review_gaps(reviews: DataFrame) -> DataFrame:
         F.col("b.gap").alias("longest_gap"),
         (-F.col("b.neg_start")).alias("gap_start"),
     )
+
+
+def game_review_surges(reviews: DataFrame, seconds: int = 7 * 86_400) -> DataFrame:
+    """Per game, the span of ``seconds`` that drew the most reviews, and how those rated it against all others.
+
+    Spans begin at the time of a review; the earliest of the fullest ones is taken.
+    Rows with the same ``_id`` count once; those without game, time or usable rating
+    are left out.  ``other_avg`` is null if all reviews are in the span.
+
+    Reviews are first summed per game and time.  Each time then stands in its game's
+    order twice, where its span begins and where it ends, and the running sums at
+    both places differ by what the span holds.  A game with a third of all reviews is
+    spread over many tasks, as no window has to hold a game's rows.
+    """
+    once = valid_reviews(reviews).where(F.col(TIME).isNotNull()).select("_id", "asin", "overall", TIME).dropDuplicates(["_id"])
+    days = once.groupBy("asin", TIME).agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
+    # A span ends before the reviews at its end, so ends come first.
+    begins = F.struct(F.col(TIME).alias("at"), F.lit(1).alias("kind"))
+    ends = F.struct((F.col(TIME) + seconds).alias("at"), F.lit(0).alias("kind"))
+    marks = days.select("asin", F.col(TIME).alias("start"), "n", "s", F.explode(F.array(begins, ends)).alias("place"))
+    marks = marks.select(
+        "asin", "start", "place", *(F.when(F.col("place.kind") == 1, F.col(c)).otherwise(0).alias(c) for c in ("n", "s"))
+    )
+    summed = running_sums(marks, "asin", "place", {"n_before": "n", "s_before": "s"})
+    sign = F.when(F.col("place.kind") == 1, -1).otherwise(1)
+    spans = summed.groupBy("asin", "start").agg(
+        F.sum(sign * F.col("n_before")).alias("held"), F.sum(sign * F.col("s_before")).alias("stars"), F.sum("n").alias("n"), F.sum("s").alias("s")
+    )
+    fullest = F.max_by(F.struct("start", "held", "stars"), F.struct("held", -F.col("start")))
+    per_game = spans.groupBy("asin").agg(F.sum("n").alias("reviews"), F.sum("s").alias("s"), fullest.alias("surge"))
+    others = F.col("reviews") - F.col("surge.held")
+    return per_game.select(
+        "asin",
+        "reviews",
+        F.col("surge.start").alias("surge_start"),
+        F.col("surge.held").alias("surge_reviews"),
+        (F.col("surge.stars") / F.col("surge.held")).alias("surge_avg"),
+        F.when(others > 0, (F.col("s") - F.col("surge.stars")) / F.when(others > 0, others)).alias("other_avg"),
+    )

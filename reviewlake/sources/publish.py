@@ -28,6 +28,12 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def completed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all completed versions under ``root``, oldest first."""
+    paths = [f"{root.rstrip('/')}/{name}" for name in _versions(spark, root)]
+    return [path for path in paths if storage.exists(spark, f"{path}/_SUCCESS")]
+
+
 def published_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest completed version under ``root``, or None."""
     for name in reversed(_versions(spark, root)):

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("game_reviews", "review_changes", "review_export_lines", "run_dates")
+TABLES = ("game_reviews", "review_changes", "review_export_lines", "run_dates", "later_runs", "star_ratings", "review_posts")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

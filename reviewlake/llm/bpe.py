@@ -1,20 +1,21 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
 Encoding splits each text into pre-tokens and encodes every distinct one of a
-block once.  A pre-token is never cut, so a text without white space (a data
-blob, a line of one sign) is a single piece of work of any length.  Texts
-with such a stretch take the tree way:
+block once.  Long texts take the tree way, so that no text is one task's work:
 
-1. cut the stretch into parts and encode the parts in parallel, as rows of
-   their own;
+1. cut the text into parts, wherever the cuts fall, and encode the parts in
+   parallel, as rows of their own;
 2. join neighbours pairwise, up a tree.  At each join the tokens next to it
-   may be wrong, so a window of tokens around it is encoded again.  When the
-   window gives back its first token as the left side has it and its last as
-   the right side has it, the joined list is the exact encoding; until then the
-   window doubles.
-
-The stopping rule is exact because a list of BPE tokens is the encoding of its
-bytes when every two neighbours are the encoding of theirs: each pair lies
+   may be wrong, so a window of tokens around it is encoded again and grows until
+   both sides agree with it.
+
+Two rules say when a side agrees.  Where a pre-token begins in any context (a blank
+or line end after a plain sign or letter), tokens before and after it do not
+depend on each other; a window that reaches such a place on both sides is exact.
+A pre-token that is longer than a part, like a data blob without white space, has no
+such place.  There the window has to give back its first token as the left side has
+it and its last as the right side has it: a list of BPE tokens is the encoding of
+its bytes when every two neighbours are the encoding of theirs, and each pair lies
 inside the left side, the window or the right side.
 """
 
@@ -33,10 +34,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm import pretokens
-from reviewlake.llm.text import text_blocks, TextBlock
+from reviewlake.llm.text import TextBlock, text_blocks, unused_name
 
-# A stretch of so many characters without white space is encoded in parts.
-STRETCH_CHARS = 1 << 15
+# A text of so many characters is encoded in parts of as many bytes.
+LONG_CHARS = 1 << 15
 # Tokens of a text that are turned into bytes at a time.
 _DECODE_TOKENS = 1 << 16
 
@@ -67,7 +68,7 @@ def encode(
     text: str = "text",
     ids: str = "ids",
     decoded: str | None = None,
-    stretch_chars: int = STRETCH_CHARS,
+    long_chars: int = LONG_CHARS,
 ) -> DataFrame:
     """Add the token ids of every whole text as an array of int column ``ids``.
 
@@ -82,10 +83,7 @@ def encode(
     added = [ids] if decoded is None else [ids, decoded]
     rest = [c for c in docs.columns if c.lower() not in {a.lower() for a in added}]
     own = docs.select(*(F.col(f"`{c}`") for c in rest))
-    unbroken = F.coalesce(
-        (F.length(text) >= stretch_chars) & F.col(text).rlike(rf"\S{{{stretch_chars}}}|\s{{{stretch_chars}}}"),
-        F.lit(False),
-    )
+    is_long = F.coalesce(F.length(text) >= long_chars, F.lit(False))
     types = ("array<int>", "string")
     schema = own.select("*", *(F.lit(None).cast(t).alias(a) for a, t in zip(added, types, strict=False))).schema
     place = rest.index(next(c for c in rest if c.lower() == text.lower()))
@@ -100,17 +98,18 @@ def encode(
                 part = batch.slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
 
-    plain = own.where(~unbroken).mapInArrow(encoded, schema)
+    plain = own.where(~is_long).mapInArrow(encoded, schema)
     # Equal texts are encoded once; the digest stands for the text.
-    key = F.sha2(F.col(text).cast("binary"), 256)
-    long = own.where(unbroken)
-    by_text = _encode_in_parts(long.select(key.alias("_key"), F.col(text).alias("text")), tokenizer, stretch_chars)
-    joined = long.withColumn("_key", key).join(by_text, "_key").select(*(F.col(f"`{c}`") for c in rest), F.col("_ids").alias(ids))
+    key, found = unused_name(own, "key"), unused_name(own, "found")
+    long = own.where(is_long).withColumn(key, F.sha2(F.col(text).cast("binary"), 256))
+    by_text = _encode_in_parts(long.select(F.col(key).alias("key"), F.col(text).alias("text")), tokenizer, long_chars)
+    joined = long.join(by_text.select(F.col("key").alias(key), F.col("ids").alias(found)), key)
+    joined = joined.select(*(F.col(f"`{c}`") for c in rest), F.col(found).alias(ids))
     return plain.union(joined if decoded is None else decode(joined, tokenizer_path, ids, decoded))
 
 
 def _encode_in_parts(texts: DataFrame, tokenizer: pretokens.Runs, part_bytes: int) -> DataFrame:
-    """(_key, _ids) of each distinct text, whose pre-tokens are encoded as rows of their own."""
+    """(key, ids) of each distinct text (key, text), whose parts are encoded as rows of their own."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = tokenizer.open()
@@ -118,67 +117,69 @@ def _encode_in_parts(texts: DataFrame, tokenizer: pretokens.Runs, part_bytes: in
             keys = batch.column(0).to_pylist()
             for block in text_blocks(batch.column(1), 1):
                 places, _, _ = pretokens.split(block, vocabulary)
-                for row in _parts(keys[block.first], block.data.tobytes(), places.tolist(), part_bytes, vocabulary):
+                for row in _parts(keys[block.first], block.data.tobytes(), places.tolist(), part_bytes):
                     yield pa.RecordBatch.from_pylist([row], PART)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = tokenizer.open()
+        encode_text, encode_bytes = text_encoder(tokenizer), bytes_encoder(tokenizer.spec)
         for batch in batches:
-            lists = []
-            for data, whole in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
-                if whole:
-                    block = next(text_blocks(pa.array([data.decode("utf-8")])))
-                    lists.append(encode_block(block, vocabulary)[0])
-                else:
-                    lists.append(bytes_encoder(tokenizer.spec)(data))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), batch.column(2), pa.array(lists, pa.list_(pa.int32()))],
-                ["_key", "stretch", "part", "ids"],
-            )
+            pieces = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)
+            lists = [encode_bytes(data) if single else encode_text(data) for data, single in pieces]
+            columns = [*(batch.column(i) for i in (0, 1, 2)), pa.array(lists, pa.list_(pa.int32())), batch.column(4)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "stretch", "part", "ids", "single"])
 
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
-        encode_bytes, token = bytes_encoder(tokenizer.spec), token_bytes(tokenizer.spec)
+        encode_text, encode_bytes, token = text_encoder(tokenizer), bytes_encoder(tokenizer.spec), token_bytes(tokenizer.spec)
         ids: list[int] = []
         for _, stretch in rows.sort_values(["stretch", "part"]).groupby("stretch"):
-            ids += join_tree([list(x) for x in stretch["ids"]], encode_bytes, token)
-        return pd.DataFrame({"_key": [rows["_key"].iloc[0]], "_ids": [ids]})
+            one, encode_window = (join, encode_bytes) if stretch["single"].iloc[0] else (join_texts, encode_text)
+            ids += join_tree([list(x) for x in stretch["ids"]], encode_window, token, one)
+        return pd.DataFrame({"key": [rows["key"].iloc[0]], "ids": [ids]})
 
     return (
-        texts.dropDuplicates(["_key"])
-        .mapInArrow(parts, "_key string, stretch long, part long, data binary, whole boolean")
-        .repartition("_key", "stretch", "part")
-        .mapInArrow(encoded, "_key string, stretch long, part long, ids array<int>")
-        .groupBy("_key")
-        .applyInPandas(joined, "_key string, _ids array<int>")
+        texts.dropDuplicates(["key"])
+        .mapInArrow(parts, "key string, stretch long, part long, data binary, single boolean")
+        .repartition("key", "stretch", "part")
+        .mapInArrow(encoded, "key string, stretch long, part long, ids array<int>, single boolean")
+        .groupBy("key")
+        .applyInPandas(joined, "key string, ids array<int>")
     )
 
 
 PART = pa.schema(
-    [("_key", pa.string()), ("stretch", pa.int64()), ("part", pa.int64()), ("data", pa.binary()), ("whole", pa.bool_())]
+    [("key", pa.string()), ("stretch", pa.int64()), ("part", pa.int64()), ("data", pa.binary()), ("single", pa.bool_())]
 )
 
 
-def _parts(key: str, data: bytes, places: list[int], part_bytes: int, vocabulary: pretokens.Vocabulary) -> Iterator[dict]:
-    """Rows of a text: runs of short pre-tokens together, and each long pre-token in parts."""
-    number, run = 0, 0
-
-    def whole(start: int, end: int) -> Iterator[dict]:
-        nonlocal number
-        if end > start:
-            yield {"_key": key, "stretch": number, "part": 0, "data": data[start:end], "whole": True}
-            number += 1
-
-    for start, end in zip(places, [*places[1:], len(data)], strict=True):
+def _parts(key: str, data: bytes, places: list[int], part_bytes: int) -> Iterator[dict]:
+    """Rows of a text: each pre-token longer than a part by itself, and the text between those, both cut into parts."""
+    stretches: list[tuple[int, int, bool]] = []
+    run = 0
+    ends = [*places[1:], len(data)]
+    for i, (start, end) in enumerate(zip(places, ends, strict=True)):
         if end - start > part_bytes:
-            yield from whole(run, start)
-            for part, at in enumerate(range(start, end, part_bytes)):
-                piece = data[at : min(at + part_bytes, end)]
-                yield {"_key": key, "stretch": number, "part": part, "data": piece, "whole": False}
-            number, run = number + 1, end
-        elif end - run > part_bytes and data[start : start + 1] in b" \n" and data[start - 1 : start].isalnum():
-            yield from whole(run, start)  # a blank after a letter starts a pre-token in any context
-            run = start
-    yield from whole(run, len(data))
+            # White space is split by what follows it, so its pre-tokens before a long one stand alone.
+            first = i
+            while first and places[first - 1] >= run and not data[places[first - 1] : ends[first - 1]].decode("utf-8").strip():
+                first -= 1
+            stretches.append((run, places[first], False))
+            stretches += [(places[k], ends[k], True) for k in range(first, i + 1)]
+            run = end
+    stretches.append((run, len(data), False))
+    for number, (start, end, single) in enumerate(stretches):
+        at, part = start, 0
+        while at < end:
+            cut = min(at + part_bytes, end)
+            while not single and cut < end and data[cut] & 0xC0 == 0x80:
+                cut += 1  # not inside a character
+            yield {"key": key, "stretch": number, "part": part, "data": data[at:cut], "single": single}
+            at, part = cut, part + 1
+
+
+def text_encoder(tokenizer: pretokens.Runs):
+    """A function that gives the token ids of a text in UTF-8."""
+    vocabulary = tokenizer.open()
+    return lambda data: encode_block(TextBlock(0, 1, np.frombuffer(data, np.uint8), np.array([0, len(data)])), vocabulary)[0].tolist()
 
 
 @functools.lru_cache(maxsize=2)
@@ -200,16 +201,34 @@ def bytes_encoder(spec: str):
     return lambda data: merger.encode("".join(map(char_of.__getitem__, data)), add_special_tokens=False).ids
 
 
-def join_tree(parts: list[list[int]], encode_bytes, token: list[bytes]) -> list[int]:
+def join_tree(parts: list[list[int]], encode_window, token: list[bytes], join_two=None) -> list[int]:
     """The encoding of consecutive byte strings, from the encodings of each."""
+    join_two = join_two or join
     while len(parts) > 1:
         pairs = zip(parts[::2], parts[1::2], strict=False)
-        parts = [join(a, b, encode_bytes, token) for a, b in pairs] + parts[len(parts) & ~1 :]
+        parts = [join_two(a, b, encode_window, token) for a, b in pairs] + parts[len(parts) & ~1 :]
     return parts[0] if parts else []
 
 
+def join_texts(left: list[int], right: list[int], encode_text, token: list[bytes]) -> list[int]:
+    """The encoding of two texts together, from the encodings of each."""
+    reach = 8
+    while True:
+        a, b = left[-reach:], right[:reach]
+        # Where tokens begin in the window; the two texts meet at the first one of the right side.
+        edges = np.concatenate(([0], np.cumsum([len(token[i]) for i in a + b]))).astype(int)
+        window = b"".join(token[i] for i in a + b)
+        begins = [i for i, e in enumerate(edges[:-1]) if e and window[e] in b" \n" and 32 < window[e - 1] < 127]
+        first = next((i for i in begins if i < len(a)), 0 if reach >= len(left) else None)
+        last = next((i for i in begins if i > len(a)), len(a + b) if reach >= len(right) else None)
+        if first is not None and last is not None:
+            middle = encode_text(window[edges[first] : edges[last]])
+            return left[: len(left) - len(a)] + (a + b)[:first] + middle + (a + b)[last:] + right[len(b) :]
+        reach *= 2
+
+
 def join(left: list[int], right: list[int], encode_bytes, token: list[bytes]) -> list[int]:
-    """The encoding of two byte strings together, from the encodings of each."""
+    """The encoding of two byte strings inside one pre-token together, from the encodings of each."""
     if not left or not right:
         return left + right
     reach = 4

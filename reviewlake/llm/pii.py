@@ -20,19 +20,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.llm.text import unused_name
+
 # What is looked for, in this order.  Looking around a number keeps parts of longer ones out.
 _IN_MAIL = r"[^\x00-\x20@,;:<>()\"'|=]"
 MAIL = rf"(?<!{_IN_MAIL}){_IN_MAIL}++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+"
-TOKEN = r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}(?![0-9A-Za-z])"
+TOKEN = r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[./]\d{1,2}[./]\d{4})(?!\.?\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)"
 ABROAD = r"(?<!\d)\+\d(?:[ .()/-]{0,3}\d){7,14}(?!\d)"
-# Ten digits in a row, then the usual groups of French, Spanish and German numbers.
+# Ten digits in a row (a first 1 makes it a time stamp, no number), then the usual groups of French, Spanish and German numbers.
 INLAND = (
-    r"(?<!\d)(?<!\d[.,])(?:\d{10}(?![.,]?\d)|(?:0[1-9](?:[ .-]\d{2}){4}"
+    r"(?<!\d)(?<!\d[.,])(?:[02-9]\d{9}(?![.,]?\d)|(?:0[1-9](?:[ .-]\d{2}){4}"
     r"|[6-9]\d{2}(?:[ -]\d{3}){2}|[6-9]\d{2}(?:[ .-]\d{2}){3}|[89]\d[ .-]\d{3}(?:[ .-]\d{2}){2}"
     r"|(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})(?: ?[/-] ?)?(?:[ -]?\d){6,9})(?!\d))"
 )
@@ -121,7 +123,12 @@ def pseudonym(found: Column, key: str) -> Column:
 
 
 def _pseudonym(found: Column, digits: Column, key: str) -> Column:
-    hexes = F.sha2(F.concat(F.lit(key), F.lower(found)).cast("binary"), 512)
+    def hexes(number: Column) -> Column:
+        """128 characters; the first ones depend on the value alone, later ones on their number too."""
+        more = F.when(number > 0, number.cast("string")).otherwise("")
+        return F.sha2(F.concat(F.lit(key), F.lower(found), more).cast("binary"), 512)
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.length(found) - 1) / 128).cast("int")), hexes)
 
     octets = F.transform(F.split(found, r"\."), lambda x: x.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda total, x: total * 256 + x)
@@ -184,8 +191,8 @@ def _pseudonym(found: Column, digits: Column, key: str) -> Column:
     )
 
     return F.coalesce(
-        F.when(found.contains("@"), F.concat(F.lit("u"), F.substring(hexes, 1, 12), F.lit("@mail.example")))
-        .when(like(TOKEN) & found.rlike("[a-fA-F]"), F.substr(hexes, F.lit(1), F.length(found)))
+        F.when(found.contains("@"), F.concat(F.lit("u"), F.substring(hexes(F.lit(0)), 1, 12), F.lit("@mail.example")))
+        .when(like(TOKEN) & found.rlike("[a-fA-F]"), F.substr(F.array_join(blocks, ""), F.lit(1), F.length(found)))
         .when(like(ADDRESS), address)
         .when(like(DATE), date)
         .when(like(CARD), card)
@@ -213,14 +220,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", replaced: str =
     # Only texts with a digit or an @ can hold any of the forms.
     worth = F.coalesce(value.rlike(r"[0-9@]"), F.lit(False))
     found = F.when(worth, F.regexp_extract_all(value, F.lit(ANY), F.lit(0)))
-    swapped = docs.withColumn("_found", found).withColumn("_swapped", F.transform("_found", lambda m: pseudonym(m, key)))
+    matches, names = unused_name(docs, "found"), unused_name(docs, "swapped")
+    swapped = docs.withColumn(matches, found).withColumn(names, F.transform(matches, lambda m: pseudonym(m, key)))
     between = F.split(value, ANY, -1)
-    joined = F.array_join(
-        F.zip_with(between, "_swapped", lambda part, name: F.concat(part, F.coalesce(name, F.lit("")))), ""
-    )
-    changed = F.zip_with("_found", "_swapped", lambda a, b: (a != b).cast("int"))
+    joined = F.array_join(F.zip_with(between, names, lambda part, name: F.concat(part, F.coalesce(name, F.lit("")))), "")
+    changed = F.zip_with(matches, names, lambda a, b: (a != b).cast("int"))
     return (
         swapped.withColumn(replaced, F.coalesce(F.aggregate(changed, F.lit(0), lambda n, x: n + x), F.lit(0)))
-        .withColumn(text, F.when(F.size("_found") > 0, joined).otherwise(value))
-        .drop("_found", "_swapped")
+        .withColumn(text, F.when(F.size(matches) > 0, joined).otherwise(value))
+        .drop(matches, names)
     )

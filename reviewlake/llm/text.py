@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 2 << 20
@@ -201,3 +202,10 @@ def per_text_sum(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of each text's values (0 for a text without any)."""
     running = np.concatenate(([0], np.cumsum(values)))
     return running[bounds[1:]] - running[bounds[:-1]]
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name

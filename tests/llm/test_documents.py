@@ -48,7 +48,7 @@ def ids_of(tokenizer, text):
 
 
 def test_encoding_and_decoding_equal_the_library(docs, tokenizer):
-    for row in bpe.decode(bpe.encode(docs, jobs.vocabulary(), stretch_chars=500), jobs.vocabulary()).collect():
+    for row in bpe.decode(bpe.encode(docs, jobs.vocabulary(), long_chars=500), jobs.vocabulary()).collect():
         assert row.ids == ids_of(tokenizer, TEXTS[row.doc_id])
         assert row.decoded == (TEXTS[row.doc_id] or "")
 
@@ -56,12 +56,22 @@ def test_encoding_and_decoding_equal_the_library(docs, tokenizer):
 def test_texts_decoded_where_they_are_encoded_equal_decoding_later(docs):
     path = jobs.vocabulary()
     clashing = docs.withColumn("decoded", F.lit(1))
-    at_once = bpe.encode(clashing, path, decoded="decoded", stretch_chars=500)
-    later = bpe.decode(bpe.encode(clashing, path, stretch_chars=500), path)
+    at_once = bpe.encode(clashing, path, decoded="decoded", long_chars=500)
+    later = bpe.decode(bpe.encode(clashing, path, long_chars=500), path)
     assert at_once.dtypes == later.select(at_once.columns).dtypes
     assert sorted(at_once.collect(), key=str) == sorted(later.select(at_once.columns).collect(), key=str)
 
 
+def test_long_texts_are_exact_wherever_they_are_cut(spark, tokenizer):
+    # Invented texts of words, white space, long runs of one letter and signs.
+    parts = [" ", "  ", "\n", "\n\n", "word", "the", "x" * 700, "12", "'s", "!", "<|endoftext|>", "é", "日本語", "=", "\t", "  \n", " x", "."]
+    source = random.Random(2)
+    texts = ["a\n\n" + "x" * 900, "=" * 900 + "  ", *("".join(source.choices(parts, k=k)) for k in (50, 300, 2000) for _ in range(40))]
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], "doc_id long, text string, key string, found int")
+    for row in bpe.encode(docs, jobs.vocabulary(), long_chars=500).collect():
+        assert row.ids == ids_of(tokenizer, texts[row.doc_id]) and (row.key, row.found) == ("k", 1)
+
+
 def test_joining_encodings_of_any_cut_is_exact(tokenizer):
     import json
 
@@ -203,6 +213,15 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert days.distinct().count() == 71_589
 
 
+def test_other_columns_stay_and_long_tokens_are_replaced_whole(spark):
+    # Invented tokens.
+    docs = spark.createDataFrame([(1, "key " + "0a" * 80, "f", 2), (2, "key " + "0a" * 16, "f", 2)], "doc_id long, text string, found string, swapped int")
+    first, second = pii.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    assert (first.found, first.swapped, first.n_replaced) == ("f", 2, 1)
+    assert len(first.text) == 164 and not any(first.text[i : i + 32] in docs.first().text for i in range(4, 130))
+    assert len(second.text) == 36 and second.n_replaced == 1
+
+
 def test_usual_forms_of_phone_numbers_and_dates_are_replaced(spark):
     # Invented numbers and dates.
     forms = [
@@ -210,7 +229,7 @@ def test_usual_forms_of_phone_numbers_and_dates_are_replaced(spark):
         "030 12345678", "0171/1234567", "(089) 123 45 67", "01 23 45 67 89", "01.23.45.67.89", "612 345 678", "612 34 56 78", "91 234 56 78",
         "12/31/1999", "31/12/1999",
     ]
-    others = ["13/32/1999", "0.1234567890", "12345678901", "1 000 000", "+5", "2024"]
+    others = ["13/32/1999", "1700000000", "0.1234567890", "12345678901", "1 000 000", "+5", "2024"]
     docs = spark.createDataFrame([(i, f"call {t}, or") for i, t in enumerate(forms + others)], "doc_id long, text string")
     found = {r.doc_id: r for r in pii.pseudonymise(docs, "key").collect()}
     for i, form in enumerate(forms + others):

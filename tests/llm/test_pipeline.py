@@ -17,7 +17,7 @@ def prose(seed: int, n: int = 120) -> str:
 # Invented texts; the number in document 7 has the form of a phone number.
 TEXTS = {
     0: None, 1: "", 2: "too short", 3: "same words again and again\n" * 30, 4: prose(4), 5: prose(4) + " end",
-    6: prose(6), 7: prose(7) + " 212-555-0147", 8: prose(8), 9: prose(9),
+    6: prose(6), 7: prose(7) + " 212-555-0147", 8: prose(8), 9: prose(9, 40).replace(" ", "ung ") + "ung",
 }
 
 
@@ -25,8 +25,8 @@ TEXTS = {
 def folder(spark, tmp_path_factory):
     """Tables whose documents repeat a row and have columns named like those that the operators add."""
     root = tmp_path_factory.mktemp("tables")
-    columns = "doc_id long, text string, lang string, source string, n_chars long, kept string, copies string, n_replaced string"
-    rows = [(i, t, "de" if i == 9 else "en", "web", len(t or ""), "k", "c", "r") for i, t in TEXTS.items()]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, kept string, copies string, n_replaced string, decoded string, _bucket string"
+    rows = [(i, t, "de" if i == 9 else "en", "web", len(t or ""), "k", "c", "r", "d", "b") for i, t in TEXTS.items()]
     spark.createDataFrame([*rows, rows[6]], columns).write.parquet(f"{root}/documents.parquet")
     labels = [(i, int(i > 3), 0) for i in TEXTS]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
@@ -37,13 +37,14 @@ def test_every_stage_takes_effect(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     rows = result.collect()
     assert {r.doc_id for r in rows} == {4, 6, 7, 8, 9}
-    assert all(r.round_trip and (r.kept, r.copies, r.n_replaced) == ("k", "c", "r") for r in rows)
+    assert all(r.round_trip and (r.kept, r.copies, r.n_replaced, r.decoded, r._bucket) == ("k", "c", "r", "d", "b") for r in rows)
     texts = {r.doc_id: r.text for r in rows}
     assert texts[7] != TEXTS[7] and len(texts[7]) == len(TEXTS[7])
     assert all(texts[i] == TEXTS[i] for i in (4, 6, 8, 9))
-    # One German document among five: it is repeated to reach its share.
+    # Four English documents of 120 words stand for half of the mix, so a fifth of it, the German
+    # share, takes 192 words: the German document of 40 words is repeated four or five times.
     times = {i: sum(r.doc_id == i for r in rows) for i in texts}
-    assert times[6] == 1 and times[9] >= 1
+    assert times[6] == 1 and times[9] in (4, 5)
 
 
 def test_stages_return_the_columns_of_documents(spark, folder):

@@ -60,9 +60,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids and check that they decode to the text."""
-    decoded = bpe.encode(docs, jobs.vocabulary(), decoded="decoded")
-    return decoded.withColumn("round_trip", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit("")))).drop("decoded")
+    """Add the token ids and check that they decode to the text; columns of the names added are replaced."""
+    encoded = bpe.encode(_packed(docs), jobs.vocabulary(), decoded="decoded")
+    own = [c for c in docs.columns if c.lower() not in ("ids", "round_trip")]
+    kept = [F.col(c) if c in ("doc_id", "text") else F.col("other").getField(c).alias(c) for c in own]
+    return encoded.select(*kept, "ids", F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [

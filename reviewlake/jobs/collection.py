@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.jobs.common import CUTOFF, LATER_CUTOFF, VALID_SQL, reviews, run_dates, valid
 from reviewlake.operators import filters, lookup, runs
+from reviewlake.session import run_dir
+from reviewlake.sources import clustered
 
 
 def reviews_before(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
@@ -45,6 +48,26 @@ def game_lookup(spark: SparkSession, tables_dir: str, asin: str = LOOKUP_GAME) -
     return lookup.game_lookup(reviews(spark, tables_dir), asin)
 
 
+LOOKUP_REVIEWER = "A0GBCZEVTJ10J5"
+
+
+def clustered_game_lookup(
+    spark: SparkSession, tables_dir: str, asin: str = LOOKUP_GAME, reviewer: str = LOOKUP_REVIEWER
+) -> DataFrame:
+    """All reviews of one game and all of one reviewer, from a copy that finds both without reading everything."""
+    root = run_dir(spark, "clustered_game_lookup")
+    clustered.write_clustered(reviews(spark, tables_dir), root)
+    of_game = clustered.look_up(spark, root, "asin", asin)
+    of_reviewer = clustered.look_up(spark, root, "reviewerID", reviewer)
+    return of_game.select(F.lit("game").alias("lookup"), "*").union(of_reviewer.select(F.lit("reviewer"), "*"))
+
+
+CLUSTERED_GAME_LOOKUP_SQL = f"""
+SELECT 'game' AS lookup, * FROM game_reviews WHERE asin = '{LOOKUP_GAME}'
+UNION ALL SELECT 'reviewer', * FROM game_reviews WHERE reviewerID = '{LOOKUP_REVIEWER}'
+"""
+
+
 def count_reviews(spark: SparkSession, tables_dir: str, asin: str = LOOKUP_GAME) -> DataFrame:
     """How many stored rows one game has (0 if none)."""
     return filters.count_reviews(filters.reviews_for_game(reviews(spark, tables_dir), asin))

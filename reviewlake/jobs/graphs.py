@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.jobs.common import reviews
 from reviewlake.operators import graph, sketches
+from reviewlake.sources import read_table
 
 
 def co_reviewed_games(spark: SparkSession, tables_dir: str, min_shared: int = 2) -> DataFrame:
@@ -36,6 +37,16 @@ def adjusted_game_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.adjusted_game_ratings(reviews(spark, tables_dir))
 
 
+def frequent_game_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more games that largely the same people rated."""
+    return graph.frequent_game_sets(read_table(spark, tables_dir, "star_ratings"))
+
+
+def dense_review_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviews of well connected reviewers and games, as a base for recommendations."""
+    return graph.dense_review_core(reviews(spark, tables_dir))
+
+
 def approx_distinct_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct games and reviewers."""
     return sketches.approx_distinct_games(reviews(spark, tables_dir))

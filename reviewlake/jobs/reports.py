@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake.functions.time import lookback_cutoff
 from reviewlake.jobs.common import CUTOFF, VALID_SQL, reviews, valid, valid_before
 from reviewlake.operators import facts, filters, reports
+from reviewlake.sources import read_table
 
 
 def review_facts(spark: SparkSession, tables_dir: str, cutoff: int = CUTOFF) -> DataFrame:
@@ -428,3 +429,47 @@ SELECT asin, reviews, t AS surge_start, n AS surge_reviews, s / n AS surge_avg,
        CASE WHEN reviews > n THEN (stars - s) / (reviews - n) END AS other_avg
 FROM fullest JOIN games USING (asin) WHERE place = 1
 """
+
+
+def rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings by platform, year and verified purchase, with every subtotal."""
+    return reports.rating_cube(reviews(spark, tables_dir))
+
+
+RATING_CUBE_SQL = f"""
+WITH r AS (SELECT style.Platform AS platform, CAST(year(to_timestamp(unixReviewTime)) AS INTEGER) AS year, verified, overall
+           FROM game_reviews WHERE {VALID_SQL} AND unixReviewTime IS NOT NULL)
+SELECT grouping(platform) = 1 AS all_platforms, platform, grouping(year) = 1 AS all_years, year,
+       grouping(verified) = 1 AS all_verified, verified, count(*) AS reviews, avg(overall) AS avg_rating
+FROM r GROUP BY CUBE (platform, year, verified)
+"""
+
+
+def combined_game_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game ratings from written reviews and star-only ratings together."""
+    return reports.combined_game_ratings(reviews(spark, tables_dir), read_table(spark, tables_dir, "star_ratings"))
+
+
+COMBINED_GAME_RATINGS_SQL = f"""
+WITH opinions AS (SELECT asin, reviewerID, unixReviewTime AS t, overall, 1 AS written FROM (SELECT DISTINCT _id, asin, reviewerID, unixReviewTime, overall FROM game_reviews)
+                  UNION ALL SELECT asin, reviewerID, unixReviewTime, overall, 0 FROM star_ratings),
+usable AS (SELECT *, max(t) OVER (PARTITION BY asin, reviewerID) AS latest FROM opinions
+           WHERE {VALID_SQL} AND reviewerID IS NOT NULL AND t IS NOT NULL),
+people AS (SELECT asin, reviewerID, avg(overall) AS stars, max(written) AS written FROM usable WHERE t = latest GROUP BY ALL)
+SELECT asin, count(*) AS people, avg(stars) AS avg_rating, CAST(sum(written) AS BIGINT) AS reviewers FROM people GROUP BY asin
+"""
+
+
+def rating_before_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each review, its game's and its reviewer's earlier ratings."""
+    return reports.rating_before_review(reviews(spark, tables_dir))
+
+
+RATING_BEFORE_REVIEW_SQL = f"""
+WITH r AS (SELECT DISTINCT _id, asin, reviewerID, overall, unixReviewTime AS t FROM game_reviews WHERE {VALID_SQL} AND unixReviewTime IS NOT NULL)
+SELECT _id, overall, count(*) OVER game AS game_reviews_before, avg(overall) OVER game AS game_avg_before,
+       CASE WHEN reviewerID IS NULL THEN 0 ELSE count(*) OVER person END AS reviewer_reviews_before,
+       CASE WHEN reviewerID IS NOT NULL THEN avg(overall) OVER person END AS reviewer_avg_before
+FROM r WINDOW game AS (PARTITION BY asin ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+              person AS (PARTITION BY reviewerID ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -26,36 +26,111 @@ def review_edges(reviews: DataFrame) -> DataFrame:
     )
 
 
+def pairs_per_key(links: DataFrame, key: str, item: str, extra: tuple[str, ...] = (), block: int = 1024) -> DataFrame:
+    """(key, item_a, item_b) with item_a < item_b for all items that share a key, with the ``extra`` columns of both.
+
+    ``links`` has each (key, item) once.  A key with ``d`` items yields about d^2/2
+    pairs, so a key with more than ``block`` items has them hashed into ceil(d / block)
+    blocks, and each pair of blocks is an independent task of at most about
+    ``block``^2 pairs.  Every pair is produced exactly once.
+    """
+    degree = links.groupBy(key).agg(F.count(F.lit(1)).alias("d")).where("d > 1")
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(block))).cast("long")
+    tagged = links.join(degree.select(key, blocks.alias("blocks")), key).withColumn("own", F.pmod(F.xxhash64(item), F.col("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        columns = [F.col(c).alias(f"{c}_{name}") for c in (item, *extra)]
+        return tagged.select(key, *columns, F.col("own").alias(own), every.alias(other))
+
+    return side("a", "i", "j").join(side("b", "j", "i"), [key, "i", "j"]).where(F.col(f"{item}_a") < F.col(f"{item}_b")).drop("i", "j")
+
+
 def co_reviewed_games(reviews: DataFrame, min_shared: int = 2, block: int = 1024) -> DataFrame:
     """Pairs of games (asin_a < asin_b) sharing at least ``min_shared`` reviewers.
 
-    The pairs come from a self-join of the distinct edges on the reviewer.  A
-    reviewer with ``d`` games yields about d^2/2 pairs, so a reviewer with
-    more than ``block`` games has its games hashed into ceil(d / block)
-    blocks, and the join key becomes (reviewer, block of a, block of b): each
-    block pair is an independent task of at most about ``block``^2 pairs,
-    and every pair is produced exactly once.  Reviewers within the limit use
-    one block, which is the plain self-join.  The counts per pair are then
-    combined on the mappers before the shuffle.
+    Games with fewer reviewers than that, and reviewers with one game left, are
+    dropped before any pair is made.  The counts per pair are combined on the mappers.
     """
     edges = review_edges(reviews)
-    degree = edges.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("d"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(block))).cast("long")
-    tagged = edges.join(degree.select("reviewerID", blocks.alias("blocks")), "reviewerID").withColumn(
-        "own", F.pmod(F.xxhash64("asin"), F.col("blocks"))
-    )
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    a = tagged.select("reviewerID", F.col("asin").alias("asin_a"), F.col("own").alias("i"), every.alias("j"))
-    b = tagged.select("reviewerID", F.col("asin").alias("asin_b"), every.alias("i"), F.col("own").alias("j"))
+    enough = edges.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared).select("asin")
     return (
-        a.join(b, ["reviewerID", "i", "j"])
-        .where(F.col("asin_a") < F.col("asin_b"))
+        pairs_per_key(edges.join(enough, "asin"), "reviewerID", "asin", block=block)
         .groupBy("asin_a", "asin_b")
         .agg(F.count(F.lit(1)).alias("shared_reviewers"))
         .where(F.col("shared_reviewers") >= min_shared)
     )
 
 
+def frequent_game_sets(ratings: DataFrame, least_people: int = 10, least_share: float = 0.1) -> DataFrame:
+    """Sets of three or more games that largely the same people rated.
+
+    At least ``least_people`` rated all games of a set, and they are at least
+    ``least_share`` of those who rated any one of them.  Returns (games, game_count,
+    raters), games in ascending order.  Rows without a person or game are left out,
+    repeated ones add nothing.
+
+    Both conditions fail for every larger set once they fail for a smaller one.  So sets
+    grow by one game a round, from two that differ in their last game and were both
+    kept, and only the people of kept sets are looked at again.
+    """
+    links = scratch.written(review_edges(ratings), "rating-links")
+    sizes = links.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_people)
+    rated = links.join(sizes, "asin").select(F.col("reviewerID").alias("person"), "asin", "n")
+    largest = F.greatest("n_a", "n_b")
+
+    def kept(grown: DataFrame) -> DataFrame:
+        """(games, raters) of the sets that qualify, given a row per set and person."""
+        counted = grown.groupBy("games").agg(F.count(F.lit(1)).alias("raters"), F.first("n").alias("n"))
+        return counted.where((F.col("raters") >= least_people) & (F.col("raters") >= F.col("n") * least_share)).select("games", "raters")
+
+    # Two games of very different size cannot share enough people.
+    pairs = pairs_per_key(rated, "person", "asin", ("n",)).where(F.least("n_a", "n_b") >= largest * least_share)
+    grown = pairs.select("person", F.array("asin_a", "asin_b").alias("games"), largest.alias("n"))
+    found = []
+    while True:
+        chosen = scratch.written(kept(grown), "frequent-sets")
+        if found and chosen.isEmpty():
+            break
+        found.append(chosen)
+        people = scratch.written(grown.join(chosen.select("games"), "games"), "people-of-sets")
+        split = people.select("person", F.expr("slice(games, 1, size(games) - 1)").alias("first"), F.element_at("games", -1).alias("last"), "n")
+        other = split.withColumnsRenamed({"last": "next", "n": "n_next"})
+        grown = split.join(other, ["person", "first"]).where("last < next").select(
+            "person", F.concat("first", F.array("last", "next")).alias("games"), F.greatest("n", "n_next").alias("n")
+        )
+    sets = found[0].limit(0)
+    for level in found[1:]:
+        sets = sets.union(level)
+    return sets.select("games", F.size("games").cast("long").alias("game_count"), "raters")
+
+
+def dense_review_core(reviews: DataFrame, least_games: int = 5, least_reviewers: int = 5) -> DataFrame:
+    """The reviews left when every reviewer has ``least_games`` games and every game ``least_reviewers`` reviewers.
+
+    Reviewers and games below that are removed in turn until nothing more is, on
+    the distinct links alone; the order does not matter.  Returns the remaining
+    reviews, each _id once, with reviewer_games and game_reviewers as counted among them.
+    The result may be empty.  Reviews without a reviewer or game are left out.
+    """
+    links = scratch.written(review_edges(reviews), "core-links")
+    left, unchanged, turn = links.count(), 0, 0
+    ends = (("reviewerID", least_games), ("asin", least_reviewers))
+    while unchanged < len(ends):
+        end, least = ends[turn % 2]
+        enough = links.groupBy(end).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select(end)
+        links = scratch.written(links.join(enough, end), "core-links")
+        before, left = left, links.count()
+        # Both ends have to pass in a row without a loss.
+        unchanged = unchanged + 1 if left == before else 0
+        turn += 1
+    games = links.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("reviewer_games"))
+    people = links.groupBy("asin").agg(F.count(F.lit(1)).alias("game_reviewers"))
+    once = reviews.select("_id", "asin", "reviewerID", "overall").dropDuplicates(["_id"])
+    remaining = once.join(links, ["reviewerID", "asin"]).join(games, "reviewerID").join(people, "asin")
+    return remaining.select("_id", "asin", "reviewerID", "overall", "reviewer_games", "game_reviewers")
+
+
 def reviewer_game_components(reviews: DataFrame) -> DataFrame:
     """Connected components of the reviewer-game graph, labelled by their
     smallest game key."""

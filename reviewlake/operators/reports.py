@@ -339,3 +339,65 @@ def game_review_surges(reviews: DataFrame, seconds: int = 7 * 86_400) -> DataFra
         (F.col("surge.stars") / F.col("surge.held")).alias("surge_avg"),
         F.when(others > 0, (F.col("s") - F.col("surge.stars")) / F.when(others > 0, others)).alias("other_avg"),
     )
+
+
+def rating_cube(reviews: DataFrame) -> DataFrame:
+    """Count and mean rating by platform, year and verified flag, with every subtotal.
+
+    Where a row totals over an attribute, its ``all_`` column is true and its own column
+    null; a group of reviews without that attribute has false and null.  Reviews
+    without game, time or usable rating are left out, repeated rows count each time.
+
+    Reviews are summed once to the finest groups; the subtotals are made of those.
+    """
+    usable = valid_reviews(reviews).where(F.col(TIME).isNotNull())
+    fine = usable.groupBy(F.col("style.Platform").alias("platform"), utc_year(TIME).cast("int").alias("year"), "verified").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s")
+    )
+    keys = {"platform": "all_platforms", "year": "all_years", "verified": "all_verified"}
+    summed = fine.cube(*keys).agg(
+        *((F.grouping(key) == 1).alias(name) for key, name in keys.items()), F.sum("n").alias("reviews"), (F.sum("s") / F.sum("n")).alias("avg_rating")
+    )
+    # Without any review there is no grand total either.
+    return summed.where("reviews > 0").select(*(c for key, name in keys.items() for c in (name, key)), "reviews", "avg_rating")
+
+
+def combined_game_ratings(reviews: DataFrame, stars: DataFrame) -> DataFrame:
+    """Rate games from written reviews and star-only ratings, counting each person's latest word on a game once.
+
+    Of a person's opinions on a game those with the latest time count, as their mean if
+    there are several.  Returns people (who gave an opinion), avg_rating (the mean
+    over people) and reviewers (people whose latest word includes a written review).
+    Opinions without person, game, time or usable rating are left out.
+    """
+    columns = ["reviewerID", "asin", TIME, "overall"]
+    written = reviews.select("_id", *columns).dropDuplicates(["_id"]).select(*columns, F.lit(1).alias("written"))
+    opinions = valid_reviews(written.union(stars.select(*columns, F.lit(0)))).where(F.col("reviewerID").isNotNull() & F.col(TIME).isNotNull())
+    at_once = opinions.groupBy("asin", "reviewerID", TIME).agg(F.avg("overall").alias("stars"), F.max("written").alias("written"))
+    latest = at_once.groupBy("asin", "reviewerID").agg(F.max_by(F.struct("stars", "written"), TIME).alias("last"))
+    return latest.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("people"), F.avg("last.stars").alias("avg_rating"), F.sum("last.written").cast("long").alias("reviewers")
+    )
+
+
+def rating_before_review(reviews: DataFrame) -> DataFrame:
+    """For each review, the number and mean of the earlier ratings of its game and by its reviewer.
+
+    Reviews of the same time do not see each other.  Each _id counts once; reviews
+    without game, time or usable rating are left out.  Where there is nothing
+    earlier, or no reviewer, the number is 0 and the mean null.
+
+    Ratings are summed per time first, and running sums over those give what came
+    before, with a game or reviewer of very many reviews spread over many tasks.
+    """
+    usable = valid_reviews(reviews).where(F.col(TIME).isNotNull())
+    known = usable.select("_id", "asin", "reviewerID", "overall", TIME).dropDuplicates(["_id"])
+    for key, name in (("asin", "game"), ("reviewerID", "reviewer")):
+        per_time = known.where(F.col(key).isNotNull()).groupBy(key, TIME).agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
+        number, total = f"{name}_reviews_before", f"{name}_stars_before"
+        earlier = running_sums(per_time, key, TIME, {number: "n", total: "s"}).drop("n", "s")
+        known = known.join(earlier, [key, TIME], "left").withColumn(number, F.coalesce(number, F.lit(0).cast("long")))
+        known = known.withColumn(f"{name}_avg_before", F.when(F.col(number) > 0, F.try_divide(total, F.col(number)))).drop(total)
+    return known.select(
+        "_id", "overall", "game_reviews_before", "game_avg_before", "reviewer_reviews_before", "reviewer_avg_before"
+    )

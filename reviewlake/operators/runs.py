@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions import epoch_seconds, epoch_to_utc_date, months_before
-from reviewlake.operators.ranking import dense_ids
+from reviewlake.operators.ranking import dense_ids, instants_passed
 from reviewlake.session import shared_dir
+from reviewlake.sources import scratch
 
 TIME = "unixReviewTime"
 
-# Run instants are a small, fixed schedule; this bounds what is broadcast and
-# the literal list each review's interval is looked up in.
-MAX_RUN_INSTANTS = 10_000
-
 
 def run_cutoffs(runs: DataFrame, default_months: int = 6) -> DataFrame:
     """Per run: its instant in epoch seconds, its lookback cutoff and the cutoff it uses.
@@ -39,74 +36,39 @@ def run_cutoffs(runs: DataFrame, default_months: int = 6) -> DataFrame:
     )
 
 
-def _instants_at_or_before(t, ordered: list[int]):
-    """How many of the sorted instants are <= ``t``, as a balanced CASE tree
-    (log2 K comparisons per row, inside generated code)."""
-
-    def between(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(t >= F.lit(ordered[mid]), between(mid + 1, hi)).otherwise(between(lo, mid))
-
-    return between(0, len(ordered))
-
-
 def game_stats_per_run(valid: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and game: count, mean rating and newest time of the game's reviews
     strictly before the run instant.
 
     A cross join of reviews with runs would copy every review once per run.
-    Instead the distinct run instants c_1 < ... < c_K cut the time axis into
-    intervals; each review is assigned the number of instants at or before its
-    time, the game's rows are summed per interval, running totals are taken
-    per game over its (at most K) intervals, and each running total is
-    fanned out to exactly the runs for which it is the latest one.  The run
-    table is bounded (checked against :data:`MAX_RUN_INSTANTS`) and broadcast.
+    Instead the distinct run instants cut the time axis into intervals; the
+    game's rows are summed per interval, running totals are taken per game over
+    its intervals, and each running total is fanned out to exactly the runs for
+    which it is the latest one.  There may be any number of runs.
     """
-    spark = valid.sparkSession
-    instants = runs.select("run_id", epoch_seconds("logical_date").alias("cutoff"))
-    distinct = instants.select("cutoff").distinct().orderBy("cutoff")
-    ordered = [r[0] for r in distinct.limit(MAX_RUN_INSTANTS + 1).collect()]
-    if len(ordered) > MAX_RUN_INSTANTS:
-        raise ValueError(f"more than {MAX_RUN_INSTANTS} distinct run instants")
-    if not ordered:
-        return spark.createDataFrame(
-            [], "run_id bigint, asin string, review_count bigint, avg_rating double, latest_review bigint"
-        )
-    k_of_run = instants.select(
-        "run_id", (F.array_position(F.array(*[F.lit(c) for c in ordered]), F.col("cutoff"))).alias("k")
-    )
-    interval = _instants_at_or_before(F.col(TIME), ordered)
-    per_interval = (
-        valid.where(F.col(TIME) < F.lit(ordered[-1]))
-        .groupBy("asin", interval.alias("j"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("overall").alias("s"),
-            F.max(TIME).alias("m"),
-        )
+    instants = runs.select("run_id", epoch_seconds("logical_date").alias("time"))
+    numbered = scratch.written(dense_ids(instants.where("time IS NOT NULL").select("time").distinct(), "time", "k"), "run-instants")
+    last = numbered.count()
+    per_time = valid.where(F.col(TIME).isNotNull()).groupBy("asin", F.col(TIME).alias("time")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s")
     )
+    per_time = scratch.written(per_time, "ratings-per-time")
+    passed = instants_passed(per_time, numbered, inclusive=True)
+    # Interval j lies after j instants; the runs from number j + 1 on see it.
+    per_interval = per_time.join(passed.withColumnRenamed("passed", "j"), "time").where(F.col("j") < last)
+    per_interval = per_interval.groupBy("asin", "j").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("time").alias("latest_review"))
     by_game = Window.partitionBy("asin").orderBy("j")
     running = by_game.rowsBetween(Window.unboundedPreceding, 0)
     totals = per_interval.select(
         "asin",
-        "j",
         F.sum("n").over(running).alias("review_count"),
         F.sum("s").over(running).alias("s"),
-        F.max("m").over(running).alias("latest_review"),
-        F.lead("j").over(by_game).alias("next_j"),
-    )
-    # Runs numbered k see intervals j < k; this total is the latest for k in (j, next_j].
-    fanned = totals.withColumn(
-        "k", F.explode(F.sequence(F.col("j") + 1, F.coalesce(F.col("next_j"), F.lit(len(ordered)))))
-    )
-    return fanned.join(F.broadcast(k_of_run), "k").select(
-        "run_id",
-        "asin",
-        F.col("review_count").cast("long").alias("review_count"),
-        (F.col("s") / F.col("review_count")).alias("avg_rating"),
         "latest_review",
+        F.sequence(F.col("j") + 1, F.coalesce(F.lead("j").over(by_game), F.lit(last))).alias("seen_by"),
+    )
+    totals = totals.withColumn("k", F.explode("seen_by"))
+    return totals.join(instants.join(numbered, "time").select("run_id", "k"), "k").select(
+        "run_id", "asin", "review_count", (F.col("s") / F.col("review_count")).alias("avg_rating"), "latest_review"
     )
 
 

@@ -4,10 +4,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Row
 
 from reviewlake.jobs import collection, graphs, reports
-from reviewlake.operators import graph
-from reviewlake.sources import clustered
+from reviewlake.operators import filters, graph, runs
+from reviewlake.sources import clustered, scan_reviews
 from tests.oracle import assert_matches
 
 
@@ -23,6 +24,7 @@ def tables(request):
         (reports.combined_game_ratings, reports.COMBINED_GAME_RATINGS_SQL),
         (reports.rating_before_review, reports.RATING_BEFORE_REVIEW_SQL),
         (collection.clustered_game_lookup, collection.CLUSTERED_GAME_LOOKUP_SQL),
+        (collection.game_stats_per_run, collection.GAME_STATS_PER_RUN_SQL),
         (graphs.co_reviewed_games, graphs.CO_REVIEWED_GAMES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", ""),
@@ -104,3 +106,26 @@ def test_dense_core_equals_removal_in_python(spark, sf001, odd):
     # A chain: every removal uncovers the next one, until nothing is left.
     chain = spark.createDataFrame([(f"{i}{j}", f"g{i}", f"r{i + j}") for i in range(12) for j in (0, 1)], "_id string, asin string, reviewerID string")
     assert graph.dense_review_core(chain.selectExpr("*", "5.0D AS overall"), 2, 2).count() == 0
+
+
+def test_stats_for_more_runs_than_reviews(spark):
+    reviews = spark.createDataFrame([("a", 4.0, 10), ("a", 2.0, 20_000), ("b", 5.0, 99_999)], "asin string, overall double, unixReviewTime long")
+    instants = spark.range(20_001).selectExpr("id AS run_id", "timestamp_seconds(id) AS logical_date")
+    found = {r.run_id: r for r in runs.game_stats_per_run(reviews, instants).collect()}
+    assert sorted(found) == list(range(11, 20_001))
+    assert tuple(found[11]) == (11, "a", 1, 4.0, 10) == (11, *found[20_000][1:])
+    assert runs.game_stats_per_run(reviews, instants.limit(0)).count() == 0
+
+
+def test_scans_keep_every_row_and_column(spark, tmp_path):
+    rows = [("1", "a", None), ("1", "a", None), ("2", None, 3.5)]
+    spark.createDataFrame(rows, "_id string, asin string, overall double").write.json(f"{tmp_path}/export")
+    found = scan_reviews(spark, f"{tmp_path}/export", fmt="json", schema="_id string, asin string, overall double")
+    assert found.columns == ["_id", "asin", "overall"] and sorted(map(str, found.collect())) == sorted(str(Row(_id=a, asin=b, overall=c)) for a, b, c in rows)
+
+
+def test_columns_are_copied_and_kept_in_order(spark):
+    row = spark.createDataFrame([(1, "a", 4.5)], "id int, asin string, overall double")
+    copied = filters.alias_columns(row, {"game": "asin", "stars": "overall"})
+    assert copied.columns == ["id", "asin", "overall", "game", "stars"] and tuple(copied.first()) == (1, "a", 4.5, "a", 4.5)
+    assert filters.keep_columns(copied, ["stars", "id"]).first() == Row(stars=4.5, id=1)

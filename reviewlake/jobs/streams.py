@@ -64,3 +64,21 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str, folder: str | Non
     root = folder or run_dir(spark, "stream_export_ingest")
     runs.start_export_ingest(table_stream(spark, tables_dir, "review_export_lines"), root).awaitTermination()
     return runs.ingested(spark, root, "reviews", PARSED_EXPORT.simpleString()[7:-1].replace(":", " "))
+
+
+def stream_reviewer_sessions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Each reviewer's sittings: posts with at most 30 minutes between neighbours, in event time."""
+    root = folder or run_dir(spark, "stream_reviewer_sessions")
+    runs.start_reviewer_sessions(table_stream(spark, tables_dir, "review_posts"), root).awaitTermination()
+    return runs.reviewer_sessions(spark, root)
+
+
+REVIEWER_SESSIONS_SQL = """
+WITH posts AS (SELECT DISTINCT ON (post_id) * FROM review_posts WHERE reviewerID IS NOT NULL),
+gaps AS (SELECT *, coalesce(postTime - lag(postTime) OVER w > INTERVAL 30 MINUTE, true) AS opens
+         FROM posts WINDOW w AS (PARTITION BY reviewerID ORDER BY postTime, post_id)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY reviewerID ORDER BY postTime, post_id) AS session FROM gaps)
+SELECT reviewerID, min(postTime) AS session_start, max(postTime) AS session_end, count(*) AS posts,
+       count(DISTINCT asin) AS games, avg(overall) FILTER (WHERE NOT isnan(overall)) AS avg_rating
+FROM numbered GROUP BY reviewerID, session
+"""

@@ -82,6 +82,17 @@ RUN_DATE = T.StructType(
     ]
 )
 
+# A review as it was posted, event by event.
+POST = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("postTime", T.TimestampType()),
+        T.StructField("reviewerID", T.StringType()),
+        T.StructField("asin", T.StringType()),
+        T.StructField("overall", T.DoubleType()),
+    ]
+)
+
 # The published table: one row per kept review.
 FACTS = T.StructType(
     [
@@ -115,4 +126,5 @@ TABLE_SCHEMAS = {
     "review_changes": CHANGE,
     "review_export_lines": EXPORT_LINE,
     "run_dates": RUN_DATE,
+    "review_posts": POST,
 }

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.operators.exports import split_export
-from reviewlake.streaming import documents, sinks
+from reviewlake.sources import scratch
+from reviewlake.streaming import documents, sessions, sinks
 
 GAME_STATS_DDL = "asin string, n bigint, s double"
 
@@ -97,6 +98,48 @@ def logged_events(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_log_table(spark, f"{root}/events", EVENTS_DDL)
 
 
+def start_reviewer_sessions(posts_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Maintain the reviewers' sessions in ``{root}/sessions`` as posts arrive, late ones included.
+
+    What a micro-batch reads of the tables, it reads as earlier batches left them, so
+    a batch that is run again writes the same rows.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sinks.write_batch(sessions.timed_posts(batch), f"{root}/posts", batch_id)
+        fresh = spark.read.parquet(sinks.batch_path(f"{root}/posts", batch_id))
+        first, last = fresh.agg(F.min("at"), F.max("at")).first()
+        if first is None:
+            return
+        versions = sinks.read_log_table(spark, f"{root}/sessions", sessions.VERSIONS_DDL, before=batch_id)
+        near = (F.col("end") >= first - sessions.PAUSE) & (F.col("start") <= last + sessions.PAUSE)
+        stored = sessions.newest(versions.where(near))
+        spans = scratch.written(sessions.grown_spans(fresh, stored), "session-spans")
+        begin, end = spans.agg(F.min("start"), F.max("end")).first()
+        logged = sinks.read_log_table(spark, f"{root}/posts", sessions.POSTS_DDL, before=batch_id)
+        posts = fresh.unionByName(logged.where(F.col("at").between(begin, end)))
+        standing = sessions.counted(posts, spans).withColumn("live", F.lit(True))
+        gone = sessions.swallowed(stored, spans).withColumn("live", F.lit(False))
+        changed = standing.unionByName(gone).withColumn("version", F.lit(batch_id).cast("long"))
+        sinks.write_batch(changed, f"{root}/sessions", batch_id)
+
+    return _start(posts_stream, sink, f"{root}/checkpoint", trigger)
+
+
+def reviewer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The reviewers' sessions as the stream last left them."""
+    standing = sessions.newest(sinks.read_log_table(spark, f"{root}/sessions", sessions.VERSIONS_DDL))
+    return standing.select(
+        "reviewerID",
+        F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"),
+        "posts",
+        "games",
+        "avg_rating",
+    )
+
+
 def start_export_ingest(lines_stream: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
     """Parse exported lines as they arrive: reviews to ``{root}/reviews``, bad
     lines to ``{root}/quarantine``."""
@@ -122,8 +165,10 @@ __all__ = [
     "game_stats",
     "ingested",
     "logged_events",
+    "reviewer_sessions",
     "start_document_log",
     "start_event_log",
     "start_game_stats",
     "start_export_ingest",
+    "start_reviewer_sessions",
 ]

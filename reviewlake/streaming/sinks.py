@@ -47,9 +47,9 @@ def read_snapshot_table(spark: SparkSession, root: str, schema: str) -> DataFram
     return spark.read.parquet(done[-1][1])
 
 
-def read_log_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Every completed batch of a log table, without the batch column."""
-    paths = [p for _, p in _completed(spark, root)]
+def read_log_table(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Every completed batch of a log table, or only those ``before`` a batch id."""
+    paths = [p for b, p in _completed(spark, root) if before is None or b < before]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*paths)

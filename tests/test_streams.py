@@ -11,6 +11,7 @@ CASES = [
     ("weekly_game_inserts", change_jobs.WEEKLY_GAME_INSERTS_SQL),
     ("stream_export_ingest", export_jobs.PARSE_REVIEW_EXPORT_SQL),
     ("stream_game_stats", streams.STREAM_GAME_STATS_SQL),
+    ("stream_reviewer_sessions", streams.REVIEWER_SESSIONS_SQL),
 ]
 
 
@@ -68,7 +69,7 @@ def test_document_stream_survives_restarts_and_redelivery(spark, sf001, tmp_path
     stats = runs.game_stats(spark, root + "/stats")
     from tests.oracle import assert_matches
 
-    assert_matches(stats, CASES[-1][1], sf001)
+    assert_matches(stats, streams.STREAM_GAME_STATS_SQL, sf001)
 
 
 @pytest.mark.parametrize("name,sql", CASES)
@@ -136,3 +137,63 @@ def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         table_stream(spark, str(tmp_path), "review_changes")
+
+
+def test_late_posts_extend_and_join_sessions(spark, tmp_path):
+    # Made-up posts, one file per micro-batch; minutes after the epoch.
+    from pyspark.sql import functions as F
+
+    from reviewlake.streaming import runs
+    from reviewlake.streaming.sources import table_stream
+
+    nan = float("nan")
+    arrivals = [
+        [(1, 0, "ann", "g1", 5.0), (2, 60, "ann", "g1", 3.0), (3, 60, "bob", None, nan), (4, 0, None, "g1", 1.0)],
+        [(2, 60, "ann", "g1", 3.0), (5, 200, "ann", "g2", None), (6, 91, "bob", "g1", None)],
+        [(7, 30, "ann", "g2", 4.0)],  # exactly half an hour from both neighbours
+        [(7, 30, "ann", "g2", 4.0), (8, -10, "ann", None, 4.0), (9, 60, "bob", "g3", 2.0)],
+    ]
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "run")
+
+    def minutes(rows):
+        return [(who, int(a.timestamp()) // 60, int(b.timestamp()) // 60, *rest) for who, a, b, *rest in rows]
+
+    seen = []
+    for rows in arrivals:
+        posts = spark.createDataFrame(rows, "post_id long, m long, reviewerID string, asin string, overall double")
+        posts = posts.select("post_id", F.timestamp_seconds(F.col("m") * 60).alias("postTime"), "reviewerID", "asin", "overall")
+        posts.coalesce(1).write.mode("append").parquet(feed)
+        # Each start takes up the saved progress.
+        stream = table_stream(spark, feed, "review_posts", file_glob="*.parquet")
+        runs.start_reviewer_sessions(stream, root).awaitTermination()
+        seen.append(sorted(minutes(runs.reviewer_sessions(spark, root).collect())))
+    assert seen[0] == [("ann", 0, 0, 1, 1, 5.0), ("ann", 60, 60, 1, 1, 3.0), ("bob", 60, 60, 1, 0, None)]
+    assert seen[1] == [
+        ("ann", 0, 0, 1, 1, 5.0), ("ann", 60, 60, 1, 1, 3.0), ("ann", 200, 200, 1, 1, None),
+        ("bob", 60, 60, 1, 0, None), ("bob", 91, 91, 1, 1, None),
+    ]
+    assert seen[2][:2] == [("ann", 0, 60, 3, 2, 4.0), ("ann", 200, 200, 1, 1, None)]
+    assert seen[3] == [
+        ("ann", -10, 60, 4, 2, 4.0), ("ann", 200, 200, 1, 1, None), ("bob", 60, 60, 2, 1, 2.0), ("bob", 91, 91, 1, 1, None)
+    ]
+
+
+def test_sessions_do_not_depend_on_the_order_of_arrival(spark, sf001, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from reviewlake.sources import read_table
+
+    target = str(tmp_path / "review_posts.parquet")
+    read_table(spark, sf001, "review_posts").repartition(3, F.hash("post_id")).write.parquet(target)
+    first, *later = sorted(n for n in os.listdir(target) if n.endswith(".parquet"))
+    aside = tmp_path / "aside"
+    aside.mkdir()
+    for name in later:
+        os.rename(os.path.join(target, name), aside / name)
+    for name in [None, *later]:
+        if name:
+            os.rename(aside / name, os.path.join(target, name))
+        result = streams.stream_reviewer_sessions(spark, str(tmp_path), str(tmp_path / "run"))
+    assert_matches(result, streams.REVIEWER_SESSIONS_SQL, sf001)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.time import lookback_cutoff
 from reviewlake.jobs.common import CUTOFF, VALID_SQL, reviews, valid, valid_before
-from reviewlake.operators import facts, filters, reports
+from reviewlake.operators import facts, filters, reports, terms
 from reviewlake.sources import read_table
 
 
@@ -473,3 +473,25 @@ SELECT _id, overall, count(*) OVER game AS game_reviews_before, avg(overall) OVE
 FROM r WINDOW game AS (PARTITION BY asin ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
               person AS (PARTITION BY reviewerID ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+
+def game_key_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per game, the words that set its reviews apart from those of all other games."""
+    return terms.key_terms(reviews(spark, tables_dir), k)
+
+
+GAME_KEY_TERMS_SQL = r"""
+WITH docs AS (SELECT DISTINCT ON (_id) _id, asin, reviewText FROM game_reviews WHERE asin IS NOT NULL AND reviewText IS NOT NULL),
+uses AS (SELECT DISTINCT _id, asin, lower(unnest(regexp_extract_all(reviewText, '[\p{L}\p{M}\p{Nd}]+'))) AS word FROM docs),
+a AS (SELECT asin, word, count(*)::DOUBLE AS x FROM uses GROUP BY ALL),
+cells AS (SELECT *, sum(x) OVER (PARTITION BY word) AS w, (SELECT count(*) FROM docs)::DOUBLE AS n FROM a
+          JOIN (SELECT asin, count(*)::DOUBLE AS g FROM docs GROUP BY asin) USING (asin)),
+scored AS (SELECT asin, word, x, 2 * list_reduce(list_sort([x * ln(x * n / (g * w)),
+                  CASE WHEN g > x THEN (g - x) * ln((g - x) * n / (g * (n - w))) ELSE 0 END,
+                  CASE WHEN w > x THEN (w - x) * ln((w - x) * n / ((n - g) * w)) ELSE 0 END,
+                  CASE WHEN n - g - w + x > 0 THEN (n - g - w + x) * ln((n - g - w + x) * n / ((n - g) * (n - w))) ELSE 0 END]),
+                  lambda total, cell: total + cell) AS score
+           FROM cells WHERE x * n > g * w),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY asin ORDER BY score DESC, word) AS rank FROM scored)
+SELECT asin, rank, word, score, CAST(x AS BIGINT) AS reviews FROM ranked WHERE rank <= 10
+"""

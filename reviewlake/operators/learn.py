@@ -11,8 +11,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
@@ -20,11 +18,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlake.functions import has_valid_rating
 from reviewlake.operators.ranking import dense_ids
 from reviewlake.session import shared_dir
+from reviewlake.sources import scratch
 
 # Letters and digits in any script form tokens; apostrophes stay inside words.
 _TOKEN_GAP = r"[^\p{L}\p{N}']+"
@@ -38,28 +36,28 @@ def text_documents(reviews: DataFrame) -> DataFrame:
     ).withColumn("text", F.concat_ws(" ", F.col("summary"), F.col("reviewText")))
 
 
-def _median_star(classes: list[float]):
-    """Pandas UDF: the median of each row's predicted distribution over ``classes``."""
-    values = np.asarray(classes, dtype=float)
+def _median_class(probabilities: F.Column) -> F.Column:
+    """The class at which the running sum of a row's ``probabilities`` reaches one half."""
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("below"))
 
-    @F.pandas_udf(T.DoubleType())
-    def median(probabilities: pd.Series) -> pd.Series:
-        p = np.vstack(probabilities.to_numpy())
-        cumulative = np.cumsum(p, axis=1)
-        index = (cumulative >= 0.5 * cumulative[:, -1:]).argmax(axis=1)
-        return pd.Series(values[index])
+    def add(so_far, p):
+        total = so_far["sum"] + p
+        return F.struct(total.alias("sum"), (so_far["below"] + (total < 0.5).cast("int")).alias("below"))
 
-    return median
+    return F.aggregate(probabilities, start, add, lambda end: end["below"].cast("double"))
 
 
 def rating_from_text(
     documents: DataFrame, held_out: F.Column, features: int = 1 << 16
 ) -> DataFrame:
     """Train on the documents outside ``held_out`` and predict a rating in [1, 5]
-    for each held-out document.  Returns ``_id`` and ``predicted_rating``."""
-    labelled = documents.withColumn("stars", F.least(F.greatest(F.round("overall"), F.lit(1.0)), F.lit(5.0)))
-    train = labelled.where(~held_out)
-    test = labelled.where(held_out)
+    for each held-out document.  Returns ``_id`` and ``predicted_rating``.
+
+    Every step of the training reads the documents again, so they are stored once as prepared."""
+    stars = F.least(F.greatest(F.round("overall"), F.lit(1.0)), F.lit(5.0)).alias("stars")
+    labelled = scratch.written(documents.select("_id", "text", stars, held_out.alias("held_out")), "rated-texts")
+    train = labelled.where("NOT held_out")
+    test = labelled.where("held_out")
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=_TOKEN_GAP, toLowercase=True),
@@ -72,10 +70,8 @@ def rating_from_text(
         ]
     )
     model = pipeline.fit(train)
-    classes = list(range(int(model.stages[-1].numClasses)))
     scored = model.transform(test)
-    median = _median_star([float(c) for c in classes])
-    prediction = F.least(F.greatest(median(vector_to_array("probability")), F.lit(1.0)), F.lit(5.0))
+    prediction = F.least(F.greatest(_median_class(vector_to_array("probability")), F.lit(1.0)), F.lit(5.0))
     return scored.select("_id", prediction.alias("predicted_rating"))
 
 

@@ -232,12 +232,16 @@ def game_cohorts_by_first_year(valid: DataFrame) -> DataFrame:
 
 
 def duplicate_review_groups(reviews: DataFrame) -> DataFrame:
-    """Reviews posted more than once under different ids: same reviewer, game, day and texts."""
+    """Reviews posted more than once under different ids: same reviewer, game, day and texts.
+
+    Digests of 256 bits stand for the texts, so no text is moved.
+    """
     keys = ["reviewerID", "asin", TIME, "summary", "reviewText"]
-    docs = reviews.select("_id", *keys).distinct()
-    complete = docs.where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+    complete = reviews.where(" AND ".join(f"{k} IS NOT NULL" for k in keys))
+    digests = [F.unhex(F.sha2(F.col(k), 256)).alias(k) for k in keys[3:]]
+    docs = complete.select("_id", *keys[:3], *digests).distinct()
     return (
-        complete.groupBy(*keys)
+        docs.groupBy(*keys)
         .agg(F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_id", "reviewerID", "asin", TIME, "copies")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.sources import scratch
+
 
 def _distinct_estimate(col: str, lg_k: int):
     """HLL estimate of distinct non-null values; relative error about 1.04 / 2^(lg_k/2)."""
@@ -54,10 +56,10 @@ def heavy_reviewers(reviews: DataFrame, share: float = 0.0003) -> DataFrame:
     """Reviewers who wrote at least ``share`` of all distinct documents, with counts.
 
     Counts are exact: documents are deduplicated by ``_id`` and counted per
-    reviewer with map-side combining, which is one shuffle of (reviewer,
-    partial count) pairs, and exact counts sit inside any estimate bound.
+    reviewer, and exact counts sit inside any estimate bound.  The reviews are
+    read once; the total comes from the stored counts.
     """
     docs = reviews.where(F.col("reviewerID").isNotNull()).select("_id", "reviewerID").distinct()
-    counts = docs.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = docs.count()
+    counts = scratch.written(docs.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("count_estimate")), "reviewer-counts")
+    total = counts.agg(F.sum("count_estimate")).first()[0] or 0
     return counts.where(F.col("count_estimate") >= F.lit(share * total))

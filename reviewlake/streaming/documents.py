@@ -1,28 +1,18 @@
 """Current-state tracking of review documents from the streamed change feed.
 
-The current document table needs no per-document state: every effective
-event is appended to a log as a version (source, clusterTime, change_id),
-and the newest version of each document over the export and the log wins.
-Redelivered copies and late events cannot win over a newer version, so the
-log may hold them.
-
-Per-game statistics need the document's previous version to turn an event
-into a count and rating delta.  A stateful operator keyed by document id
-holds, for documents that have events, the newest version's key, rating and
-deleted flag.  A document's exported version rides along on its events
-(stream-static join), so exported documents that never change never enter
-the state.  A version is accepted only if it is newer than the stored one,
-whatever the arrival order.
+Every effective event is appended to a log as a version of its document
+(source, clusterTime, change_id), and the newest version over the export and
+the log wins.  Redelivered copies and late events cannot win over a newer
+version, so the log may hold them.
+
+Per-game statistics change by what a document's newest version says now and
+what it said before the micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlake.functions import has_valid_rating
 from reviewlake.schemas import DOCUMENT_FIELDS
@@ -32,14 +22,9 @@ _FIELDS_DDL = (
     "verified boolean, vote string, summary string, reviewText string"
 )
 LOG_DDL = "_id string, src int, ct bigint, cid bigint, deleted boolean, " + _FIELDS_DDL
-TRACKED_DDL = (
-    "_id string, src int, ct bigint, cid bigint, deleted boolean, overall_null boolean, "
-    "asin string, overall double"
-)
-ACCEPTED_DDL = TRACKED_DDL + ", prev_live boolean, prev_asin string, prev_overall double"
-STATE_DDL = "src int, ct bigint, cid bigint, deleted boolean, asin string, overall double"
-
-_LOWEST = -(2**63)
+RATING_LOG_DDL = "_id string, src int, ct bigint, cid bigint, deleted boolean, asin string, overall double"
+RATING_FIELDS = ("asin", "overall")
+_VERSION = ("src", "ct", "cid")
 
 
 def exported_versions(reviews: DataFrame, fields: tuple[str, ...] = DOCUMENT_FIELDS) -> DataFrame:
@@ -69,100 +54,9 @@ def event_versions(changes: DataFrame, fields: tuple[str, ...] = DOCUMENT_FIELDS
     )
 
 
-def rating_versions(changes: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Event versions (key and rating only) plus, for each touched document,
-    its exported version, found by joining the events to the export."""
-    slim = ("asin", "overall")
-    events = event_versions(changes, slim).withColumn("overall_null", F.col("overall").isNull())
-    exported = exported_versions(reviews, slim)
-    touched = events.select(F.col("_id").alias("key")).join(
-        exported, F.col("key") == F.col("_id")
-    ).drop("key")
-    return events.unionByName(touched.withColumn("overall_null", F.col("overall").isNull()))
-
-
-def _key(src, ct, cid) -> tuple[int, int, int]:
-    return (
-        int(src),
-        _LOWEST if ct is None or pd.isna(ct) else int(ct),
-        _LOWEST if cid is None or pd.isna(cid) else int(cid),
-    )
-
-
-def _advance(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) == 1 and not state.exists:
-        # The common case: a document's first version, nothing stored yet.
-        row = rows.iloc[0]
-        overall = None if row["overall_null"] or pd.isna(row["overall"]) else float(row["overall"])
-        state.update(
-            (
-                int(row["src"]),
-                None if pd.isna(row["ct"]) else int(row["ct"]),
-                None if pd.isna(row["cid"]) else int(row["cid"]),
-                bool(row["deleted"]),
-                row["asin"],
-                overall,
-            )
-        )
-        yield rows.assign(prev_live=False, prev_asin=None, prev_overall=None)[_ACCEPTED_COLUMNS]
-        return
-    records = rows.to_dict("records")
-    records.sort(key=lambda r: _key(r["src"], r["ct"], r["cid"]))
-    if state.exists:
-        src, ct, cid, deleted, asin, overall = state.get
-        current = _key(src, ct, cid)
-        live, cur_asin, cur_overall = not deleted, asin, overall
-    else:
-        current, live, cur_asin, cur_overall = None, False, None, None
-    accepted = []
-    last = None
-    for record in records:
-        k = _key(record["src"], record["ct"], record["cid"])
-        if current is not None and k <= current:
-            continue
-        accepted.append({**record, "prev_live": live, "prev_asin": cur_asin, "prev_overall": cur_overall})
-        current, last = k, record
-        live = not bool(record["deleted"])
-        cur_asin = record["asin"]
-        cur_overall = None if record["overall_null"] or pd.isna(record["overall"]) else float(record["overall"])
-    if last is not None:
-        state.update(
-            (
-                int(last["src"]),
-                None if pd.isna(last["ct"]) else int(last["ct"]),
-                None if pd.isna(last["cid"]) else int(last["cid"]),
-                bool(last["deleted"]),
-                cur_asin,
-                cur_overall,
-            )
-        )
-    yield pd.DataFrame(accepted, columns=_ACCEPTED_COLUMNS)
-
-
-_ACCEPTED_COLUMNS = [c.split(" ")[0] for c in ACCEPTED_DDL.split(", ")]
-
-
-def track_ratings(versions: DataFrame) -> DataFrame:
-    """Accepted versions, each with the document's previous state (``prev_*``)."""
-    accepted = versions.groupBy("_id").applyInPandasWithState(
-        _advance, ACCEPTED_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
-    # A null rating passes Python as NaN; the flag restores null against a stored NaN.
-    return accepted.withColumn(
-        "overall",
-        F.when(F.col("overall_null"), F.lit(None).cast("double")).otherwise(
-            F.coalesce(F.col("overall"), F.lit(float("nan")))
-        ),
-    )
-
-
 def current_documents(reviews: DataFrame, log: DataFrame) -> DataFrame:
     """The live documents: the newest version of each over the export and the log."""
-    version = F.struct("src", "ct", "cid")
+    version = F.struct(*_VERSION)
     payload = F.struct(F.col("deleted"), *[F.col(f) for f in DOCUMENT_FIELDS])
     return (
         exported_versions(reviews)
@@ -184,18 +78,21 @@ def initial_game_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_deltas(accepted: DataFrame) -> DataFrame:
-    """Per game, the change in (valid document count, rating sum) of a batch.
+def rating_deltas(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per game, the change in (valid document count, rating sum) that ``fresh`` versions bring.
 
-    Accepted exported versions carry no change: the initial table already
-    counts them.
+    ``earlier`` holds all versions known before; only those of the documents in
+    ``fresh`` are looked at.
     """
-    accepted = accepted.where(F.col("src") == 1)
-    new_counts = ~F.col("deleted") & F.col("asin").isNotNull() & has_valid_rating("overall")
-    old = F.col("prev_overall")
-    old_counts = F.col("prev_live") & F.col("prev_asin").isNotNull() & old.isNotNull() & ~F.isnan(old)
-    minus = accepted.where(old_counts).select(
-        F.col("prev_asin").alias("asin"), F.lit(-1).alias("n"), (-old).alias("s")
+    touched = fresh.select("_id").distinct()
+    versions = fresh.withColumn("fresh", F.lit(True)).unionByName(
+        earlier.join(touched, "_id", "left_semi").withColumn("fresh", F.lit(False))
+    )
+    version, said = F.struct(*_VERSION), F.struct("deleted", *RATING_FIELDS)
+    newest = versions.groupBy("_id").agg(
+        F.max_by(said, F.when(~F.col("fresh"), version)).alias("before"), F.max_by(said, version).alias("now")
     )
-    plus = accepted.where(new_counts).select("asin", F.lit(1).alias("n"), F.col("overall").alias("s"))
-    return minus.unionByName(plus).groupBy("asin").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    signed = F.array(*(F.struct(F.lit(sign).alias("sign"), F.col(c).alias("said")) for c, sign in (("before", -1), ("now", 1))))
+    moves = newest.where(~F.col("before").eqNullSafe(F.col("now"))).select(F.explode(signed).alias("m")).select("m.sign", "m.said.*")
+    counts = moves.where(~F.col("deleted") & F.col("asin").isNotNull() & has_valid_rating("overall"))
+    return counts.groupBy("asin").agg(F.sum("sign").alias("n"), F.sum(F.col("sign") * F.col("overall")).alias("s"))

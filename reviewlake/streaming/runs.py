@@ -45,24 +45,29 @@ def start_game_stats(
 ) -> StreamingQuery:
     """Maintain per-game (valid document count, rating sum) in ``{root}/game_stats``.
 
-    The first batch starts from the exported documents; every batch adds the
-    deltas of its accepted events to the previous batch's table.
+    The first batch starts from the exported documents; every batch adds to the
+    previous batch's table what its events change.  ``{root}/ratings`` logs the
+    versions seen, so that a document's rating before a batch can be looked up.
     """
-    accepted = documents.track_ratings(documents.rating_versions(changes_stream, reviews))
+    fields = documents.RATING_FIELDS
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = sinks.snapshot_before(spark, f"{root}/game_stats", batch_id)
         base = spark.read.parquet(previous) if previous else documents.initial_game_stats(reviews)
+        logged = sinks.read_log_table(spark, f"{root}/ratings", documents.RATING_LOG_DDL, before=batch_id)
+        sinks.write_batch(batch, f"{root}/ratings", batch_id)
+        fresh = spark.read.parquet(sinks.batch_path(f"{root}/ratings", batch_id))
+        deltas = documents.rating_deltas(fresh, documents.exported_versions(reviews, fields).unionByName(logged))
         merged = (
-            base.unionByName(documents.rating_deltas(batch))
+            base.unionByName(deltas)
             .groupBy("asin")
             .agg(F.sum("n").cast("long").alias("n"), F.sum("s").alias("s"))
             .where(F.col("n") > 0)
         )
         sinks.write_batch(merged, f"{root}/game_stats", batch_id)
 
-    return _start(accepted, sink, f"{root}/checkpoint", trigger)
+    return _start(documents.event_versions(changes_stream, fields), sink, f"{root}/checkpoint", trigger)
 
 
 def game_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,9 @@
+import math
+
 import pytest
 
 from reviewlake.jobs import reports
+from reviewlake.operators import terms
 from tests.oracle import assert_matches
 
 CASES = [
@@ -31,6 +34,7 @@ CASES = [
     "game_latest_review",
     "game_oldest_review",
     "truncate_to_int",
+    "game_key_terms",
 ]
 
 
@@ -46,3 +50,14 @@ def test_report_matches_sql_on_odd_rows(spark, odd, name):
     job = getattr(reports, name)
     sql = getattr(reports, name.upper() + "_SQL")
     assert_matches(job(spark, odd), sql, odd)
+
+
+def test_key_terms_of_few_reviews(spark):
+    # Made-up reviews: both of g1 say "Ärger", the repeated row counts once.
+    rows = [("1", "g1", "Ärger, ärger and fun"), ("1", "g1", "Ärger, ärger and fun"), ("2", "g1", "ÄRGER fun"),
+            ("3", "g2", "fun 2nd"), ("4", "g2", ""), ("5", None, "lost"), ("6", "g3", None)]
+    got = terms.key_terms(spark.createDataFrame(rows, "_id string, asin string, reviewText string")).collect()
+    # By hand: four reviews, two of them of g1; "and" and "fun" are equally telling there.
+    assert [(r.rank, r.word, r.reviews) for r in got if r.asin == "g1"] == [(1, "ärger", 2), (2, "and", 1), (3, "fun", 2)]
+    assert next(r.score for r in got if r.word == "ärger") == pytest.approx(2 * 4 * math.log(2))
+    assert [(r.word, r.reviews) for r in got if r.asin == "g2"] == [("2nd", 1)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.jobs.common import reviews
-from reviewlake.operators import learn
+from reviewlake.operators import learn, recommend
 
 # Documents whose id ends in one of these hex digits are held out for scoring.
 HELD_OUT_DIGITS = ("0", "1", "2")
@@ -24,4 +24,4 @@ def rating_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def game_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Up to ``k`` unreviewed games per reviewer, learned from who rated what."""
-    return learn.game_recommendations(reviews(spark, tables_dir), k)
+    return recommend.game_recommendations(reviews(spark, tables_dir), k)

@@ -1,12 +1,9 @@
-"""Learned models over reviews, built with Spark ML so training is distributed.
+"""Star ratings learned from review texts, with Spark ML so that training is distributed.
 
-* Rating from text: hashed term frequencies of the summary and body, scaled by
-  inverse document frequency, feed a multinomial logistic regression over the
-  star ratings; the prediction is the median of the predicted rating
-  distribution, which minimises the expected absolute error.
-* Recommendations: alternating least squares on (reviewer, game, rating).
-  Keys are numbered with the distributed :func:`dense_ids` rather than
-  ``StringIndexer``, which would gather every label on the driver.
+Hashed term frequencies of the summary and body, scaled by inverse document
+frequency, feed a multinomial logistic regression over the star ratings; the
+prediction is the median of the predicted rating distribution, which minimises
+the expected absolute error.
 """
 
 from __future__ import annotations
@@ -15,13 +12,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import has_valid_rating
-from reviewlake.operators.ranking import dense_ids
-from reviewlake.session import shared_dir
 from reviewlake.sources import scratch
 
 # Letters and digits in any script form tokens; apostrophes stay inside words.
@@ -73,53 +67,3 @@ def rating_from_text(
     scored = model.transform(test)
     prediction = F.least(F.greatest(_median_class(vector_to_array("probability")), F.lit(1.0)), F.lit(5.0))
     return scored.select("_id", prediction.alias("predicted_rating"))
-
-
-def game_recommendations(
-    reviews: DataFrame, k: int = 10, light_reviewer_games: int = 50, rank: int = 16, max_iter: int = 10
-) -> DataFrame:
-    """For each reviewer, up to ``k`` games they have not reviewed, best first.
-
-    The rating of a (reviewer, game) pair is the mean of their valid
-    ratings.  Unreviewed games are exactly the top ``k`` after removing the
-    reviewer's own games: reviewers with at most ``light_reviewer_games``
-    games ask ALS for ``k + light_reviewer_games`` candidates; the few
-    heavier reviewers ask for ``k`` plus their own largest game count, so
-    nobody is cut short.
-    """
-    ratings = (
-        reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull() & has_valid_rating())
-        .groupBy("reviewerID", "asin")
-        .agg(F.avg("overall").alias("rating"))
-    )
-    shared_dir(reviews.sparkSession)
-    ratings = ratings.checkpoint(eager=True)
-    users = dense_ids(ratings.select("reviewerID").distinct(), "reviewerID", "user")
-    items = dense_ids(ratings.select("asin").distinct(), "asin", "item")
-    indexed = (
-        ratings.join(users, "reviewerID")
-        .join(items, "asin")
-        .select(F.col("user").cast("int"), F.col("item").cast("int"), "rating")
-    )
-    model = ALS(
-        userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter,
-        regParam=0.1, coldStartStrategy="drop", seed=7,
-    ).fit(indexed)
-    counts = indexed.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    light = counts.where(F.col("n") <= light_reviewer_games).select("user")
-    heavy = counts.where(F.col("n") > light_reviewer_games)
-    most = heavy.agg(F.max("n")).first()[0]
-    candidates = model.recommendForUserSubset(light, k + light_reviewer_games)
-    if most is not None:
-        candidates = candidates.unionByName(model.recommendForUserSubset(heavy.select("user"), k + int(most)))
-    flat = candidates.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
-    )
-    fresh = flat.join(indexed.select("user", "item"), ["user", "item"], "left_anti")
-    best = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-    top = fresh.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-    return (
-        top.join(users, "user")
-        .join(items, "item")
-        .select("reviewerID", "asin", F.col("score").cast("double"), F.col("position").cast("long").alias("rank"))
-    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewlake.jobs import graphs, learned
 from reviewlake.jobs.common import reviews
 from reviewlake.operators import learn
+from reviewlake.sources import read_table
 from tests.oracle import assert_matches, duck
 
 
@@ -146,12 +147,33 @@ def test_rating_from_text_beats_the_mean(spark, sf001):
     assert 1.0 <= scored["lo"] and scored["hi"] <= 5.0
 
 
-def test_recommendations_are_unreviewed_and_bounded(spark, sf0001):
-    recs = learned.game_recommendations(spark, sf0001, k=5)
-    reviewed = reviews(spark, sf0001).select("reviewerID", "asin").distinct()
-    assert recs.join(reviewed, ["reviewerID", "asin"]).count() == 0
-    per = recs.groupBy("reviewerID").agg(F.count("*").alias("n"), F.max("rank").alias("top"))
-    assert per.where((F.col("n") > 5) | (F.col("n") != F.col("top"))).count() == 0
+def test_recommendations_are_unreviewed_and_complete(spark, odd):
+    rated = {}
+    for who, game in duck(odd).execute(
+        "SELECT DISTINCT reviewerID, asin FROM game_reviews WHERE reviewerID IS NOT NULL AND asin IS NOT NULL AND overall IS NOT NULL AND NOT isnan(overall)"
+    ).fetchall():
+        rated.setdefault(who, set()).add(game)
+    games = set().union(*rated.values())
+    given = {}
+    for r in learned.game_recommendations(spark, odd, k=5).collect():
+        given.setdefault(r["reviewerID"], {})[r["rank"]] = r["asin"]
+    assert given.keys() == {who for who, own in rated.items() if len(own) < len(games)}
+    for who, ranked in given.items():
+        assert sorted(ranked) == list(range(1, min(5, len(games) - len(rated[who])) + 1))
+        assert len(set(ranked.values())) == len(ranked) and not rated[who] & set(ranked.values())
+
+
+def test_recommendations_follow_taste(spark, sf001):
+    # Every tenth rating is held out; the ratings table has groups of people with a common taste.
+    from reviewlake.operators.recommend import game_recommendations
+
+    ratings = read_table(spark, sf001, "star_ratings").where("reviewerID IS NOT NULL AND asin IS NOT NULL")
+    apart = F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(10)) == 0
+    known, held = ratings.where(~apart), ratings.where(apart).select("reviewerID", "asin").distinct()
+    hits = game_recommendations(known, k=10).join(held, ["reviewerID", "asin"]).count()
+    # The most popular games that a person has not rated, without regard to taste.
+    alike = game_recommendations(known, k=10, keep=0).join(held, ["reviewerID", "asin"]).count()
+    assert hits > 1.2 * alike > 0
 
 
 def test_co_reviewed_games_with_split_reviewers(spark, sf001):

@@ -8,6 +8,8 @@ after a lost executor ever replays the iteration history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,36 +28,51 @@ def review_edges(reviews: DataFrame) -> DataFrame:
     )
 
 
-def pairs_per_key(links: DataFrame, key: str, item: str, extra: tuple[str, ...] = (), block: int = 1024) -> DataFrame:
+# A task makes or counts about so many pairs, however many there are in all.
+PAIRS_PER_TASK = 500_000
+
+
+def pairs_per_key(
+    links: DataFrame, key: str, item: str, extra: tuple[str, ...] = (), block: int = 1024, per_task: int = PAIRS_PER_TASK
+) -> tuple[DataFrame, int]:
     """(key, item_a, item_b) with item_a < item_b for all items that share a key, with the ``extra`` columns of both.
 
     ``links`` has each (key, item) once.  A key with ``d`` items yields about d^2/2
     pairs, so a key with more than ``block`` items has them hashed into ceil(d / block)
     blocks, and each pair of blocks is an independent task of at most about
     ``block``^2 pairs.  Every pair is produced exactly once.
+
+    The second result is the number of tasks that leaves each about ``per_task`` pairs.
+    The pairs are made in so many at least, since a few links can make many pairs.
     """
     degree = links.groupBy(key).agg(F.count(F.lit(1)).alias("d")).where("d > 1")
+    expected = degree.agg(F.sum(F.col("d") * (F.col("d") - 1) / 2)).first()[0] or 0
+    tasks = math.ceil(expected / per_task) or 1
     blocks = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(block))).cast("long")
     tagged = links.join(degree.select(key, blocks.alias("blocks")), key).withColumn("own", F.pmod(F.xxhash64(item), F.col("blocks")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
 
     def side(name: str, own: str, other: str) -> DataFrame:
         columns = [F.col(c).alias(f"{c}_{name}") for c in (item, *extra)]
-        return tagged.select(key, *columns, F.col("own").alias(own), every.alias(other))
+        return tagged.select(key, *columns, F.col("own").alias(own), every.alias(other)).repartition(tasks, key, "i", "j")
 
-    return side("a", "i", "j").join(side("b", "j", "i"), [key, "i", "j"]).where(F.col(f"{item}_a") < F.col(f"{item}_b")).drop("i", "j")
+    pairs = side("a", "i", "j").join(side("b", "j", "i").hint("merge"), [key, "i", "j"])
+    return pairs.where(F.col(f"{item}_a") < F.col(f"{item}_b")).drop("i", "j"), tasks
 
 
 def co_reviewed_games(reviews: DataFrame, min_shared: int = 2, block: int = 1024) -> DataFrame:
     """Pairs of games (asin_a < asin_b) sharing at least ``min_shared`` reviewers.
 
     Games with fewer reviewers than that, and reviewers with one game left, are
-    dropped before any pair is made.  The counts per pair are combined on the mappers.
+    dropped before any pair is made.  Few pairs occur twice in a task that makes them,
+    so they are counted only where all of a pair have come together.
     """
-    edges = review_edges(reviews)
+    edges = scratch.written(review_edges(reviews), "review-links")
     enough = edges.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared).select("asin")
+    pairs, tasks = pairs_per_key(edges.join(enough, "asin"), "reviewerID", "asin", block=block)
     return (
-        pairs_per_key(edges.join(enough, "asin"), "reviewerID", "asin", block=block)
+        pairs.select("asin_a", "asin_b")
+        .repartition(tasks, "asin_a", "asin_b")
         .groupBy("asin_a", "asin_b")
         .agg(F.count(F.lit(1)).alias("shared_reviewers"))
         .where(F.col("shared_reviewers") >= min_shared)
@@ -85,8 +102,8 @@ def frequent_game_sets(ratings: DataFrame, least_people: int = 10, least_share:
         return counted.where((F.col("raters") >= least_people) & (F.col("raters") >= F.col("n") * least_share)).select("games", "raters")
 
     # Two games of very different size cannot share enough people.
-    pairs = pairs_per_key(rated, "person", "asin", ("n",)).where(F.least("n_a", "n_b") >= largest * least_share)
-    grown = pairs.select("person", F.array("asin_a", "asin_b").alias("games"), largest.alias("n"))
+    pairs, _ = pairs_per_key(rated, "person", "asin", ("n",))
+    grown = pairs.where(F.least("n_a", "n_b") >= largest * least_share).select("person", F.array("asin_a", "asin_b").alias("games"), largest.alias("n"))
     found = []
     while True:
         chosen = scratch.written(kept(grown), "frequent-sets")

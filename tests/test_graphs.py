@@ -182,3 +182,13 @@ def test_co_reviewed_games_with_split_reviewers(spark, sf001):
     # Tiny blocks force every active reviewer through the split path.
     split = co_reviewed_games(reviews(spark, sf001), block=3)
     assert_matches(split, graphs.CO_REVIEWED_GAMES_SQL, sf001)
+
+
+def test_tasks_make_few_pairs_each(spark):
+    from reviewlake.operators.graph import pairs_per_key
+
+    # Ten people with 40 games each, made up: 7800 pairs.
+    links = spark.range(400).selectExpr("id % 10 AS who", "id DIV 10 AS game")
+    pairs, tasks = pairs_per_key(links, "who", "game", block=8, per_task=200)
+    made = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert tasks == 39 and sum(made) == 7800 and max(made) < 1500

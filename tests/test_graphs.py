@@ -1,6 +1,7 @@
 """Graph, sketch and model queries against brute-force versions."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -192,3 +193,38 @@ def test_tasks_make_few_pairs_each(spark):
     pairs, tasks = pairs_per_key(links, "who", "game", block=8, per_task=200)
     made = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert tasks == 39 and sum(made) == 7800 and max(made) < 1500
+
+
+def test_recommendations_equal_the_formula(spark):
+    from reviewlake.operators.recommend import game_recommendations
+
+    # Made-up ratings: u0 to u3 share g0 to g2, the others have one or two games.
+    rated = {(f"u{u}", f"g{g}"): float(1 + (u + g) % 5) for u in range(4) for g in range(3) if (u, g) != (3, 2)}
+    rated |= {(f"u{u}", f"g{3 + u % 4}"): 4.0 for u in range(4, 12)} | {("u4", "g0"): 2.0}
+    readers = {}
+    for who, game in rated:
+        readers.setdefault(game, set()).add(who)
+    people = {who for who, _ in rated}
+    expected = {}
+    for who in people:
+        own = {game for person, game in rated if person == who}
+        for other in readers.keys() - own:
+            p = len(readers[other]) / len(people)
+            score = len(own) * p
+            for game in own:
+                shared, n = len(readers[game] & readers[other]), len(readers[game])
+                if shared >= 2 and shared > n * p:
+                    score += (shared - n * p) / (n + 10) * rated[who, game] / 5
+            expected[who, other] = score
+    rows = spark.createDataFrame([(*k, v) for k, v in rated.items()], "reviewerID string, asin string, overall double")
+    found = game_recommendations(rows, k=10)
+    assert {(r.reviewerID, r.asin): r.score for r in found.collect()} == pytest.approx(expected)
+
+
+def test_companions_travel_as_lists(spark):
+    from reviewlake.operators.recommend import game_recommendations
+
+    rows = spark.createDataFrame([("u", "a", 5.0), ("u", "b", 4.0), ("v", "a", 3.0)], "reviewerID string, asin string, overall double")
+    plan = game_recommendations(rows)._jdf.queryExecution().executedPlan().toString()
+    # Scores are summed and ranked where the ratings of a reviewer have come together once.
+    assert "hashpartitioning(reviewerID" in plan and not re.search(r"hashpartitioning\(reviewerID#\d+, (asin|place)#", plan)

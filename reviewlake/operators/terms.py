@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,25 +24,32 @@ def _cell(number: Column, row: Column, column: Column, total: Column) -> Column:
     return F.when(number > 0, number * F.ln(number * total / (row * column))).otherwise(0.0)
 
 
-def key_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
+def key_terms(reviews: DataFrame, k: int = 10, per_task: int = 25_000) -> DataFrame:
     """Per game, the ``k`` words that its reviews use most beyond what all reviews would suggest.
 
     Words are ranked by the log-likelihood ratio of the table "of the game or not" by
-    "uses the word or not", counted in reviews.  Rows with the same ``_id`` count
-    once; those without game or text are left out.  A game has fewer than ``k`` rows
-    if fewer of its words stand out.
+    "uses the word or not", counted in reviews.  Rows with the same ``_id`` are copies and
+    count once; those without game or text are left out.  A game has fewer than ``k``
+    rows if fewer of its words stand out.
 
-    Uses are summed per game and word before anything is joined, and only each task's
-    best ``k`` words of a game move for the ranking.
+    Texts move once, to where the others of their game are, so that what moves on are a
+    game's words and not each review's.  A task gets about ``per_task`` reviews; games
+    with more are dealt over several.
     """
-    docs = reviews.select("_id", "asin", "reviewText").where("asin IS NOT NULL AND reviewText IS NOT NULL").dropDuplicates(["_id"])
-    # The empty word stands for the review itself, so one pass counts reviews as well.
-    marked = docs.select("asin", F.explode(F.array_append(distinct_words("reviewText"), F.lit(""))).alias("word"))
-    uses = scratch.written(marked.groupBy("asin", "word").agg(F.count(F.lit(1)).alias("reviews")), "word-uses")
-    games = uses.where("word = ''").select("asin", F.col("reviews").alias("of_game"))
-    words = uses.where("word <> ''").groupBy("word").agg(F.sum("reviews").alias("using"))
+    docs = reviews.select("_id", "asin", "reviewText").where("asin IS NOT NULL AND reviewText IS NOT NULL")
+    counted = docs.select("_id", "asin").distinct().groupBy("asin").agg(F.count(F.lit(1)).alias("of_game"))
+    games = scratch.written(counted, "reviews-of-games")
     everything = games.agg(F.sum("of_game").alias("n"))
-    table = uses.where("word <> ''").join(words, "word").join(games, "asin").crossJoin(F.broadcast(everything))
+    tasks = math.ceil((everything.first()["n"] or 0) / per_task) or 1
+    large = games.where(F.col("of_game") > per_task).select("asin", F.ceil(F.col("of_game") / per_task).alias("parts"))
+    part = F.pmod(F.xxhash64("_id"), F.coalesce("parts", F.lit(1))).alias("part")
+    dealt = docs.join(F.broadcast(large), "asin", "left").select("_id", "asin", "reviewText", part)
+    once = dealt.repartition(tasks, "asin", "part").dropDuplicates(["asin", "part", "_id"])
+    marked = once.select("asin", "part", F.explode(distinct_words("reviewText")).alias("word"))
+    parts = marked.groupBy("asin", "part", "word").agg(F.count(F.lit(1)).alias("reviews"))
+    uses = parts.select("asin", "word", "reviews").repartition(tasks, "word").groupBy("asin", "word").agg(F.sum("reviews").alias("reviews"))
+    using = F.sum("reviews").over(Window.partitionBy("word")).alias("using")
+    table = uses.select("asin", "word", "reviews", using).join(games, "asin").crossJoin(F.broadcast(everything))
     exact = {c: F.col(c).cast("decimal(19,0)") for c in ("reviews", "n", "using", "of_game")}
     both, n, using, of_game = (F.col(c).cast("double") for c in ("reviews", "n", "using", "of_game"))
     cells = F.array(

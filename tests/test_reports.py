@@ -61,3 +61,11 @@ def test_key_terms_of_few_reviews(spark):
     assert [(r.rank, r.word, r.reviews) for r in got if r.asin == "g1"] == [(1, "ärger", 2), (2, "and", 1), (3, "fun", 2)]
     assert next(r.score for r in got if r.word == "ärger") == pytest.approx(2 * 4 * math.log(2))
     assert [(r.word, r.reviews) for r in got if r.asin == "g2"] == [("2nd", 1)]
+
+
+def test_key_terms_of_games_in_several_tasks(spark):
+    # Made-up reviews, each row twice; g0 has most of them.
+    rows = [(str(i), f"g{i % 7 % 3}", f"word{i % 4} word{i % 5} all") for i in range(60)] * 2
+    reviews = spark.createDataFrame(rows, "_id string, asin string, reviewText string")
+    whole = terms.key_terms(reviews).collect()
+    assert whole and sorted(terms.key_terms(reviews, per_task=5).collect()) == sorted(whole)

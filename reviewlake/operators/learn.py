@@ -47,15 +47,17 @@ def rating_from_text(
     """Train on the documents outside ``held_out`` and predict a rating in [1, 5]
     for each held-out document.  Returns ``_id`` and ``predicted_rating``.
 
-    Every step of the training reads the documents again, so they are stored once as prepared."""
+    Every step of the training reads the documents again, so they are taken apart once
+    and stored as the term frequencies that the steps work on."""
     stars = F.least(F.greatest(F.round("overall"), F.lit(1.0)), F.lit(5.0)).alias("stars")
-    labelled = scratch.written(documents.select("_id", "text", stars, held_out.alias("held_out")), "rated-texts")
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=_TOKEN_GAP, toLowercase=True)
+    counter = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features)
+    counted = counter.transform(tokenizer.transform(documents.select("_id", "text", stars, held_out.alias("held_out"))))
+    labelled = scratch.written(counted.select("_id", "tf", "stars", "held_out"), "rated-terms")
     train = labelled.where("NOT held_out")
     test = labelled.where("held_out")
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=_TOKEN_GAP, toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             LogisticRegression(
                 featuresCol="features", labelCol="stars", family="multinomial",

@@ -228,3 +228,14 @@ def test_companions_travel_as_lists(spark):
     plan = game_recommendations(rows)._jdf.queryExecution().executedPlan().toString()
     # Scores are summed and ranked where the ratings of a reviewer have come together once.
     assert "hashpartitioning(reviewerID" in plan and not re.search(r"hashpartitioning\(reviewerID#\d+, (asin|place)#", plan)
+
+
+def test_texts_are_taken_apart_once(spark, monkeypatch):
+    stored = []
+    write = learn.scratch.written
+    monkeypatch.setattr(learn.scratch, "written", lambda df, name: stored.append(df.columns) or write(df, name))
+    # Made-up reviews.
+    rows = [(str(i), float(1 + i % 5), None, "good fun" if i % 5 > 2 else "bad luck") for i in range(40)]
+    docs = learn.text_documents(spark.createDataFrame(rows, "_id string, overall double, summary string, reviewText string"))
+    assert learn.rating_from_text(docs, F.col("_id").endswith("0"), features=64).count() == 4
+    assert stored == [["_id", "tf", "stars", "held_out"]]
